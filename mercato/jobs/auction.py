@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from mercato.functions import seeded_hash
 from mercato.jobs.common import inputs, run_dir
 from mercato.operators import metrics, ranking, sampling
-from mercato.operators.encoding import target_encode_apply, target_encode_oof as oof_encode
+from mercato.operators import encoding
 from mercato.plans import auction as A
 from mercato.plans.auction import SUBMISSION, TRAINING, VALIDATION, Period
 from mercato.sources.sinks import is_complete, write_parquet, write_user_shards
@@ -207,16 +207,16 @@ def target_encode_oof(spark: SparkSession, data_dir: str) -> DataFrame:
     t = inputs(spark, data_dir, *DIMENSIONS, *LOGS)
     items = _item_stage(t, VALIDATION).join(t["listings"].select("auction_id", "brand_id"), "auction_id")
     folded = sampling.hash_folds(items, F.col("auction_id"), 4, "42")
-    enc = oof_encode(folded, "brand_id", "watch_actioned", "fold", "brand_te")
+    enc = encoding.target_encode_oof(folded, "brand_id", "watch_actioned", "fold", "brand_te")
     return enc.select("auction_id", "fold", "brand_id", "brand_te")
 
 
-def target_encode_apply_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def target_encode_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     t = inputs(spark, data_dir, *DIMENSIONS, *LOGS)
     brands = t["listings"].select("auction_id", "brand_id")
     train = _item_stage(t, TRAINING).join(brands, "auction_id")
     test = _item_stage(t, VALIDATION).join(brands, "auction_id")
-    return target_encode_apply(train, test, "brand_id", "watch_actioned", "brand_te").select(
+    return encoding.target_encode_apply(train, test, "brand_id", "watch_actioned", "brand_te").select(
         "auction_id", "brand_id", "brand_te"
     )
 
