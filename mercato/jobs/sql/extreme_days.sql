@@ -1,6 +1,6 @@
 -- lowest and highest daily totals, earliest date on ties
 WITH s AS (SELECT DISTINCT * FROM store_sales),
-long AS (UNPIVOT INCLUDE NULLS s ON COLUMNS('^d_[0-9]+$') INTO NAME d VALUE demand),
+long AS (SELECT * FROM s UNPIVOT INCLUDE NULLS (demand FOR d IN (COLUMNS('^d_[0-9]+$')))),
 tot AS (
   SELECT c.date, CAST(COALESCE(SUM(l.demand), 0) AS BIGINT) AS total
   FROM long l JOIN calendar c ON c.d = l.d GROUP BY c.date

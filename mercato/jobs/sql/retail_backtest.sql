@@ -1,6 +1,6 @@
 -- rolling-origin 30-day-mean forecast over four 28-day windows
 WITH s AS (SELECT DISTINCT * FROM store_sales),
-long AS (UNPIVOT INCLUDE NULLS s ON COLUMNS('^d_[0-9]+$') INTO NAME d VALUE demand),
+long AS (SELECT * FROM s UNPIVOT INCLUDE NULLS (demand FOR d IN (COLUMNS('^d_[0-9]+$')))),
 cells AS (SELECT id, CAST(substr(d, 3) AS INTEGER) AS day, demand FROM long),
 ends AS (SELECT UNNEST([916, 944, 972, 1000]) AS window_end),
 fc AS (

@@ -4,6 +4,6 @@ WITH ids AS (
   ORDER BY ('0x' || substr(md5(id || '529'), 1, 8))::BIGINT, id LIMIT 20
 ),
 s AS (SELECT DISTINCT * FROM store_sales WHERE id IN (SELECT id FROM ids)),
-long AS (UNPIVOT INCLUDE NULLS s ON COLUMNS('^d_[0-9]+$') INTO NAME d VALUE demand)
+long AS (SELECT * FROM s UNPIVOT INCLUDE NULLS (demand FOR d IN (COLUMNS('^d_[0-9]+$'))))
 SELECT l.id, c.date, CAST(l.demand AS INTEGER) AS demand
 FROM long l JOIN calendar c ON c.d = l.d

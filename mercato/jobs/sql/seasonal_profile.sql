@@ -1,6 +1,6 @@
 -- mean daily sales per series by weekday (Monday 0), month and year
 WITH s AS (SELECT DISTINCT * FROM store_sales),
-long AS (UNPIVOT INCLUDE NULLS s ON COLUMNS('^d_[0-9]+$') INTO NAME d VALUE demand),
+long AS (SELECT * FROM s UNPIVOT INCLUDE NULLS (demand FOR d IN (COLUMNS('^d_[0-9]+$')))),
 dated AS (SELECT l.id, l.demand, c.date FROM long l JOIN calendar c ON c.d = l.d)
 SELECT id, 'weekday' AS grain, CAST((dayofweek(date) + 6) % 7 AS INTEGER) AS value, AVG(demand) AS mean_demand
 FROM dated GROUP BY id, value
