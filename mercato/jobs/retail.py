@@ -128,7 +128,7 @@ def sales_calendar_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
     t = inputs(spark, data_dir, "store_sales", "calendar")
     sales, calendar = t["store_sales"], t["calendar"]
-    long = retail.melt_history(retail.distinct_series(sales), ["id"], retail.day_columns(sales))
+    long = retail.melt_cells(retail.distinct_series(sales), ["id"])
     totals = long.groupBy(F.concat(F.lit("d_"), F.col("day_num").cast("string")).alias("d")).agg(
         F.coalesce(F.sum("demand"), F.lit(0)).cast("bigint").alias("total_demand")
     )

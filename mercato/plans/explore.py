@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 
 from mercato.functions import seeded_hash
 from mercato.operators.joins import broadcast_checked
-from mercato.plans.retail import calendar_days, day_columns, distinct_series, melt_history
+from mercato.plans.retail import calendar_days, distinct_series, melt_cells
 from mercato.sources.schemas import SERIES_ID_COLUMNS
 
 
 def _history_long(sales: DataFrame, calendar: DataFrame, keep=("id", "cat_id", "store_id")) -> DataFrame:
-    long = melt_history(distinct_series(sales), list(keep), day_columns(sales))
+    long = melt_cells(distinct_series(sales), list(keep))
     cal = broadcast_checked(calendar_days(calendar).select("day_num", "d", "date", "weekday"))
     return long.join(cal, "day_num", "left")
 
@@ -180,7 +180,7 @@ def sample_series(sales: DataFrame, calendar: DataFrame, n: int = 20, seed: int
 
 def demand_quantiles(sales: DataFrame, calendar: DataFrame, probs=(0.5, 0.9, 0.99), accuracy: int = 10_000) -> DataFrame:
     """Approximate per-category quantiles of daily series sales (relative rank error 1/accuracy)."""
-    long = melt_history(distinct_series(sales), ["cat_id"], day_columns(sales)).where(F.col("demand").isNotNull())
+    long = melt_cells(distinct_series(sales), ["cat_id"]).where(F.col("demand").isNotNull())
     q = long.groupBy("cat_id").agg(F.percentile_approx("demand", list(probs), accuracy).alias("q"))
     names = [f"q{int(round(p * 100))}" for p in probs]
     return q.select("cat_id", *[F.col("q")[i].cast("int").alias(n) for i, n in enumerate(names)])

@@ -43,14 +43,18 @@ def day_columns(sales: DataFrame) -> list[str]:
 
 
 def distinct_series(sales: DataFrame) -> DataFrame:
-    """One row per series; repeated rows of a series are identical copies.
+    """One row per series: the six id columns and ``cells``, its day values in day order.
 
-    ``dropDuplicates(["id"])`` would aggregate ``first()`` over every one of the
-    day columns; numbering the rows of each id is several times cheaper on a
-    wide row and shuffles the same data once, by ``id``.
+    Repeated rows of a series are identical copies.  The day columns are
+    packed into one array in the scan's projection, so every later operator
+    carries seven columns instead of the wide row; that keeps plans small and
+    the shuffle rows compact.  Copies are dropped by numbering the rows of
+    each id (``dropDuplicates`` would aggregate ``first()`` per column).
     """
+    days = day_columns(sales)
+    packed = sales.select(*SERIES_ID_COLUMNS, F.array(*[F.col(c) for c in days]).alias("cells"))
     first = F.row_number().over(Window.partitionBy("id").orderBy("id"))
-    return sales.withColumn("_copy", first).where(F.col("_copy") == 1).drop("_copy")
+    return packed.withColumn("_copy", first).where(F.col("_copy") == 1).drop("_copy")
 
 
 def calendar_days(calendar: DataFrame) -> DataFrame:
@@ -67,29 +71,21 @@ def checked_calendar(calendar: DataFrame) -> DataFrame:
 # --------------------------------------------------------------------------- long form
 
 
-def melt_history(wide: DataFrame, keep: Sequence[str], days: Sequence[str]) -> DataFrame:
-    """History cells as ``(day_num, demand)`` rows; null cells stay null.
-
-    ``days`` must be ``d_1 .. d_n`` in order, so the array position is the day.
-    """
-    return _melt_numbered(wide, keep, [F.col(c) for c in days])
-
-
-def _melt_numbered(wide: DataFrame, keep: Sequence[str], cells: Sequence[Column]) -> DataFrame:
-    """Unpivot ``cells`` to ``(day_num, demand)`` with ``day_num`` = position + 1.
+def melt_cells(series: DataFrame, keep: Sequence[str], cells: Column | str = "cells") -> DataFrame:
+    """Unpivot a day-ordered array to ``(day_num, demand)`` rows; null cells stay null.
 
     ``posexplode`` is a Generate node: the output keeps the input's hash
-    partitioning, unlike ``unpivot`` (an Expand), so per-series windows and
-    aggregates on the result need no further shuffle.
+    partitioning (by ``id``), unlike ``unpivot`` (an Expand), so per-series
+    windows and aggregates on the result need no further shuffle.
     """
-    exploded = wide.select(*keep, F.posexplode(F.array(*cells)).alias("_pos", "demand"))
+    arr = F.col(cells) if isinstance(cells, str) else cells
+    exploded = series.select(*keep, F.posexplode(arr).alias("_pos", "demand"))
     return exploded.withColumn("day_num", (F.col("_pos") + 1).cast("int")).drop("_pos")
 
 
 def sales_long(sales: DataFrame, calendar: DataFrame) -> DataFrame:
     """One row per distinct series and history day with its date and demand."""
-    wide = distinct_series(sales)
-    long = melt_history(wide, SERIES_ID_COLUMNS, day_columns(sales))
+    long = melt_cells(distinct_series(sales), SERIES_ID_COLUMNS)
     cal = broadcast_checked(calendar_days(calendar).select("day_num", "d", "date"))
     return long.join(cal, "day_num", "left").select(*SERIES_ID_COLUMNS, "d", "date", "demand")
 
@@ -111,9 +107,9 @@ def weekly_price_maps(prices: DataFrame, series: DataFrame) -> DataFrame:
 
 
 def horizon_rows(template: DataFrame, horizon: int = HORIZON) -> DataFrame:
-    """``_validation`` rows of the forecast form: the first horizon after the history."""
+    """``_validation`` rows of the forecast form (the first horizon after the history) as arrays."""
     return template.where(F.col("id").endswith("_validation")).select(
-        "id", *[F.col(f"F{k}").alias(f"_h{k}") for k in range(1, horizon + 1)]
+        "id", F.array(*[F.col(f"F{k}") for k in range(1, horizon + 1)]).alias("_horizon")
     )
 
 
@@ -132,8 +128,7 @@ def build_panel(
     ``extra_series_columns`` (keyed by ``id``) is joined per series before the
     unpivot, which is how category codes ride along without another join.
     """
-    days = day_columns(sales)
-    n_hist = len(days)
+    n_hist = len(day_columns(sales))
     wide = distinct_series(sales)
     series = wide.join(horizon_rows(template, horizon), "id", "left")
     series = series.join(weekly_price_maps(prices, wide), "id", "left")
@@ -141,8 +136,9 @@ def build_panel(
     if extra_series_columns is not None:
         series = series.join(extra_series_columns, "id", "left")
         extra = [c for c in extra_series_columns.columns if c != "id"]
-    cells = [F.col(c) for c in days] + [F.col(f"_h{k}") for k in range(1, horizon + 1)]
-    long = _melt_numbered(series, [*SERIES_ID_COLUMNS, *extra, "price_by_week"], cells)
+    no_form = F.array_repeat(F.lit(None).cast("int"), horizon)
+    cells = F.concat(F.col("cells"), F.coalesce(F.col("_horizon"), no_form))
+    long = melt_cells(series, [*SERIES_ID_COLUMNS, *extra, "price_by_week"], cells)
     cal = checked_calendar(calendar).drop("d", "weekday", "wday", "month", "year")
     panel = long.join(cal, "day_num", "left")
     return panel.select(
@@ -271,9 +267,9 @@ def build_features(
 # --------------------------------------------------------------------------- naive forecasts
 
 
-def _non_null_mean(cols: Sequence[str]) -> Column:
-    """Mean of the non-null cells among ``cols``; null when all are null."""
-    cells = F.filter(F.array(*[F.col(c).cast("bigint") for c in cols]), lambda x: x.isNotNull())
+def _non_null_mean(arr: Column) -> Column:
+    """Mean of the non-null elements of an int array; null when all are null."""
+    cells = F.filter(F.transform(arr, lambda x: x.cast("bigint")), lambda x: x.isNotNull())
     total = F.aggregate(cells, F.lit(0).cast("bigint"), lambda acc, x: acc + x)
     return F.try_divide(total.cast("double"), F.size(cells).cast("double"))
 
@@ -283,9 +279,10 @@ def naive_forecast(sales: DataFrame, template: DataFrame, lookback: int = 30) ->
 
     ``_evaluation`` rows, ids without a series and all-null windows get 0.
     """
-    days = day_columns(sales)
+    n_hist = len(day_columns(sales))
     steps = [c for c in template.columns if re.match(r"^F\d+$", c)]
-    means = distinct_series(sales).select("id", _non_null_mean(days[-lookback:]).alias("_mean"))
+    last = F.slice("cells", n_hist - lookback + 1, lookback)
+    means = distinct_series(sales).select("id", _non_null_mean(last).alias("_mean"))
     joined = template.select("id").join(means, "id", "left")
     value = F.when(F.col("id").endswith("_validation"), F.coalesce("_mean", F.lit(0.0))).otherwise(F.lit(0.0))
     return joined.select("id", *[value.alias(s) for s in steps])
@@ -301,8 +298,8 @@ def backtest_errors(sales: DataFrame, window_ends: Sequence[int], horizon: int =
     rows = []
     for end in window_ends:
         first = end - horizon + 1
-        fc = F.coalesce(_non_null_mean([f"d_{k}" for k in range(first - lookback, first)]), F.lit(0.0))
-        actual = F.array(*[F.col(f"d_{k}").cast("double") for k in range(first, end + 1)])
+        fc = F.coalesce(_non_null_mean(F.slice("cells", first - lookback, lookback)), F.lit(0.0))
+        actual = F.transform(F.slice("cells", first, horizon), lambda x: x.cast("double"))
         rows.append(F.struct(F.lit(end).alias("window_end"), fc.alias("fc"), actual.alias("actual")))
     per = wide.select(F.inline(F.array(*rows)))
     per = per.select(
