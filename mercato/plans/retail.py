@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from mercato.functions import date_parts
 from mercato.operators.joins import assert_unique, broadcast_checked
 from mercato.operators.ordering import global_position
-from mercato.session import checkpoint_root
 from mercato.operators.windows import add_lags, add_price_features, add_shifted_rolling_moments
 from mercato.sources.schemas import SERIES_ID_COLUMNS
 
@@ -53,6 +52,11 @@ def distinct_series(sales: DataFrame) -> DataFrame:
     """
     days = day_columns(sales)
     packed = sales.select(*SERIES_ID_COLUMNS, F.array(*[F.col(c) for c in days]).alias("cells"))
+    # An explicit partition count: each packed row unpivots into one row per day,
+    # so partitions sized by the packed bytes (what adaptive execution would
+    # coalesce to) would leave the long panel to a handful of tasks.
+    n = int(sales.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    packed = packed.repartition(n, "id")
     first = F.row_number().over(Window.partitionBy("id").orderBy("id"))
     return packed.withColumn("_copy", first).where(F.col("_copy") == 1).drop("_copy")
 
@@ -177,7 +181,8 @@ def category_dictionaries(sales: DataFrame, calendar: DataFrame, horizon: int =
     ordering by ``(column_name, value)``; each column's first position (nine
     rows) is then subtracted.
     """
-    series = distinct_series(sales).select(*ID_CODE_COLUMNS)
+    # repeated sales rows are identical copies, so the raw rows carry the same distinct values
+    series = sales.select(*ID_CODE_COLUMNS)
     days = panel_event_days(calendar, len(day_columns(sales)) + horizon)
     values = _column_values(series, ID_CODE_COLUMNS).unionByName(_column_values(days, EVENT_COLUMNS)).distinct()
     # binary order is the byte order of the UTF-8 text
@@ -201,7 +206,7 @@ def series_codes(sales: DataFrame, dictionary: DataFrame) -> DataFrame:
     One join of ``(id, column_name, value)`` rows with the dictionary, then a
     pivot back to one row per series.
     """
-    series = distinct_series(sales).select("id", *ID_CODE_COLUMNS)
+    series = sales.select("id", *ID_CODE_COLUMNS).distinct()
     pairs = [F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in ID_CODE_COLUMNS]
     long = series.select("id", F.inline(F.array(*pairs)))
     coded = long.join(dictionary, ["column_name", "value"], "left")
@@ -248,9 +253,8 @@ def build_features(
     Generate node, partitioned by ``id``.
     """
     n_days = len(day_columns(sales)) + horizon
-    checkpoint_root(sales.sparkSession)
-    # small and read twice (per series and per day): computed once, lineage cut
-    dictionary = category_dictionaries(sales, calendar, horizon).checkpoint()
+    # small and read twice (per series and per day): kept once in memory
+    dictionary = category_dictionaries(sales, calendar, horizon).cache()
     codes = series_codes(sales, dictionary)
     cal = coded_calendar(calendar, dictionary, n_days).drop("day_num")
     panel = build_panel(sales, cal, prices, template, horizon, extra_series_columns=codes)
