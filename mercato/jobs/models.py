@@ -173,7 +173,7 @@ def grid_stage_features(spark: SparkSession, data_dir: str, shortlist: int = 50)
     packed = top.agg(F.collect_list(F.struct("auction_id", F.col("score").alias("item_score"))).alias("_items"))
     users = A.target_users(t["watches"], t["bids"], VALIDATION)
     grid = attach_scalars(users, packed).select("user_id", F.inline("_items"))
-    attrs = t["listings"].select("auction_id", "product_id", "brand_id", "class_id")
+    attrs = _master(t).select("auction_id", "product_id", "brand_id", "class_id")
     grid = grid.join(attrs, "auction_id", "left")
     hist_w, _ = A.history(t["watches"], t["bids"], t["listings"], VALIDATION)
     per_pair = hist_w.groupBy("user_id", "auction_id").agg(F.count(F.lit(1)).alias("n")).join(attrs, "auction_id", "left")
