@@ -1,0 +1,2 @@
+-- distinct watchers per listing (exact)
+SELECT auction_id, CAST(COUNT(DISTINCT user_id) AS BIGINT) AS reach FROM watches GROUP BY auction_id
