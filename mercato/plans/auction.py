@@ -357,21 +357,6 @@ RANK_STAGE_COLUMNS = [
 RANK_FEATURES = [c for c in RANK_STAGE_COLUMNS if c not in ("user_id", "auction_id", "watch_actioned", "bid_actioned")]
 
 
-def _key_counts(per_pair: DataFrame, attrs: DataFrame, kind: str) -> dict[str, tuple[DataFrame, DataFrame]]:
-    """For each key: (global count per key, per-user count per key) of history events.
-
-    ``per_pair`` holds ``(user_id, auction_id, n)`` event counts.
-    """
-    keyed = per_pair.join(attrs, "auction_id", "left")
-    out = {}
-    for k, col in RANK_KEYS.items():
-        src = keyed.where(F.col(col).isNotNull())
-        by_user = src.groupBy("user_id", col).agg(F.sum("n").alias(f"{kind}_user_{k}_cnt"))
-        glob = by_user.groupBy(col).agg(F.sum(f"{kind}_user_{k}_cnt").alias(f"{kind}_{k}_cnt"))
-        out[k] = (glob, by_user)
-    return out
-
-
 def rank_stage_features(
     candidates: DataFrame,
     listings: DataFrame,
@@ -385,20 +370,47 @@ def rank_stage_features(
 
     ``candidates`` holds ``(user_id, auction_id)`` rows; labels default to the
     period's ``action_labels``.
+
+    History is first reduced to one row per (user, listing) with both watch
+    and bid counts.  Everything attached to the candidates is then gathered
+    into one table per join key -- (user, listing), listing, brand, class,
+    product, (user, brand), (user, class), (user, product) and user -- so the
+    candidate table, the largest input here, is shuffled once per key rather
+    than once per feature.
     """
     if labels is None:
         labels = action_labels(watches, bids, period)
     attrs = master.select("auction_id", "product_id", "brand_id", "class_id", "ref_price", "relist_count", "created_at")
     hist_w, hist_b = history(watches, bids, listings, period)
-    w_pairs = hist_w.groupBy("user_id", "auction_id").agg(F.count(F.lit(1)).alias("n"), F.max("ts").alias("last_ts"))
-    b_pairs = hist_b.groupBy("user_id", "auction_id").agg(F.count(F.lit(1)).alias("n"))
+    w_pairs = hist_w.groupBy("user_id", "auction_id").agg(F.count(F.lit(1)).alias("w"), F.max("ts").alias("last_ts"))
+    b_pairs = hist_b.groupBy("user_id", "auction_id").agg(F.count(F.lit(1)).alias("b"))
+    pairs = w_pairs.join(b_pairs, ["user_id", "auction_id"], "full")
+    keyed = pairs.join(attrs.select("auction_id", "product_id", "brand_id", "class_id"), "auction_id", "left")
+
+    per_pair = pairs.select(
+        "user_id", "auction_id", F.col("w").alias("watch_user_auction_cnt"), F.col("b").alias("bid_user_auction_cnt")
+    ).join(labels, ["user_id", "auction_id"], "full")
+    per_item = attrs.join(
+        pairs.groupBy("auction_id").agg(
+            F.sum("w").alias("watch_auction_cnt"), F.sum("b").alias("bid_auction_cnt"), F.max("last_ts").alias("_item_last")
+        ),
+        "auction_id", "left",
+    )
+    created = attrs.where(F.col("created_at") < period.n)
 
-    rows = candidates.select("user_id", "auction_id").join(labels, ["user_id", "auction_id"], "left")
-    rows = rows.join(attrs, "auction_id", "left")
-    for kind, pairs in (("watch", w_pairs), ("bid", b_pairs)):
-        for k, (glob, by_user) in _key_counts(pairs.select("user_id", "auction_id", "n"), attrs, kind).items():
-            col = RANK_KEYS[k]
-            rows = rows.join(glob, col, "left").join(by_user, ["user_id", col], "left")
+    rows = candidates.select("user_id", "auction_id").join(per_pair, ["user_id", "auction_id"], "left")
+    rows = rows.join(per_item, "auction_id", "left")
+    for k in ("brand", "class", "product"):
+        col = RANK_KEYS[k]
+        src = keyed.where(F.col(col).isNotNull())
+        glob = src.groupBy(col).agg(F.sum("w").alias(f"watch_{k}_cnt"), F.sum("b").alias(f"bid_{k}_cnt"))
+        if k in ("brand", "class"):
+            means = created.where(F.col(col).isNotNull()).groupBy(col).agg(F.avg("ref_price").alias(f"_{k}_mean"))
+            glob = glob.join(means, col, "full")
+        by_user = src.groupBy("user_id", col).agg(
+            F.sum("w").alias(f"watch_user_{k}_cnt"), F.sum("b").alias(f"bid_user_{k}_cnt")
+        )
+        rows = rows.join(glob, col, "left").join(by_user, ["user_id", col], "left")
 
     prof = user_watch_profile(hist_w, listings, period.o)
     rows = rows.join(prof.select(
@@ -407,14 +419,6 @@ def rank_stage_features(
         F.col("relist_sum").alias("user_relist_sum"), F.col("price_mean").alias("user_price_mean"),
         F.col("price_sum").alias("user_price_sum"), F.col("last_watch_days").alias("user_last_watch_days"),
     ), "user_id", "left")
-    item_last = w_pairs.groupBy("auction_id").agg(F.max("last_ts").alias("_item_last"))
-    rows = rows.join(item_last, "auction_id", "left")
-
-    created = cut_listings(listings, period)
-    for k, col in (("brand", "brand_id"), ("class", "class_id")):
-        means = created.select("auction_id", "ref_price").join(attrs.select("auction_id", col), "auction_id")
-        means = means.where(F.col(col).isNotNull()).groupBy(col).agg(F.avg("ref_price").alias(f"_{k}_mean"))
-        rows = rows.join(means, col, "left")
 
     zero = F.lit(0).cast("bigint")
     counts = {c: F.coalesce(F.col(c), zero) for c in RANK_STAGE_COLUMNS if c.endswith("_cnt")}
