@@ -175,8 +175,8 @@ def grid_stage_features(spark: SparkSession, data_dir: str, shortlist: int = 50)
     grid = attach_scalars(users, packed).select("user_id", F.inline("_items"))
     attrs = _master(t).select("auction_id", "product_id", "brand_id", "class_id")
     grid = grid.join(attrs, "auction_id", "left")
-    hist_w, _ = A.history(t["watches"], t["bids"], t["listings"], VALIDATION)
-    per_pair = hist_w.groupBy("user_id", "auction_id").agg(F.count(F.lit(1)).alias("n")).join(attrs, "auction_id", "left")
+    w_pairs, _ = A.history_pairs(t["watches"], t["bids"], t["listings"], VALIDATION)
+    per_pair = w_pairs.select("user_id", "auction_id", F.col("w").alias("n")).join(attrs, "auction_id", "left")
     user_tot = per_pair.groupBy("user_id").agg(F.sum("n").alias("user_watch_cnt"))
     feats = grid.join(user_tot, "user_id", "left")
     feats = feats.join(per_pair.select("user_id", "auction_id", F.col("n").alias("user_auction_watch_cnt")), ["user_id", "auction_id"], "left")

@@ -171,6 +171,25 @@ def history(
     return w, b
 
 
+def history_pairs(
+    watches: DataFrame, bids: DataFrame, listings: DataFrame, period: Period
+) -> tuple[DataFrame, DataFrame]:
+    """History reduced to one row per (user, listing): watch count and latest time; bid count.
+
+    The listing filter depends only on the listing, so it is applied after the
+    per-pair aggregation: repeated and hot-listing events collapse in the
+    map-side partial aggregate before any join.
+    """
+    keys = listings.select("auction_id", "created_at")
+    w = cut_watches(watches, period).groupBy("user_id", "auction_id").agg(
+        F.count(F.lit(1)).alias("w"), F.max("ts").alias("last_ts")
+    ).join(cut_listings(keys, period).select("auction_id"), "auction_id", "left_semi")
+    b = cut_bids(bids, period).groupBy("user_id", "auction_id").agg(F.count(F.lit(1)).alias("b")).join(
+        keys.select("auction_id"), "auction_id", "left_semi"
+    )
+    return w, b
+
+
 # --------------------------------------------------------------------------- active listings
 
 
@@ -199,19 +218,20 @@ ITEM_STAGE_COLUMNS = [
 ]
 
 
-def _per_listing_history(hist_w: DataFrame, hist_b: DataFrame, period: Period) -> DataFrame:
+def _per_listing_history(watches: DataFrame, bids: DataFrame, listings: DataFrame, period: Period) -> DataFrame:
     """Per listing: history watch and bid counts (all and last 30 days) and first times.
 
     Aggregated straight from the logs, so a hot listing is one row after the
     map-side partial aggregate.
     """
     recent = F.col("ts") > period.minus_days(30)
-    w = hist_w.groupBy("auction_id").agg(
+    keys = listings.select("auction_id", "created_at")
+    w = cut_watches(watches, period).groupBy("auction_id").agg(
         F.count(F.lit(1)).alias("watch"), F.count_if(recent).alias("watch_30d"), F.min("ts").alias("first_watch")
-    )
-    b = hist_b.groupBy("auction_id").agg(
+    ).join(cut_listings(keys, period).select("auction_id"), "auction_id", "left_semi")
+    b = cut_bids(bids, period).groupBy("auction_id").agg(
         F.count(F.lit(1)).alias("bid"), F.count_if(recent).alias("bid_30d"), F.min("ts").alias("first_bid")
-    )
+    ).join(keys.select("auction_id"), "auction_id", "left_semi")
     return w.join(b, "auction_id", "full")
 
 
@@ -228,8 +248,7 @@ def item_stage_features(
     )
     brand_mean = items.where(F.col("brand_id").isNotNull()).groupBy("brand_id").agg(F.avg("ref_price").alias("brand_mean_price"))
 
-    hist_w, hist_b = history(watches, bids, listings, period)
-    per_listing = _per_listing_history(hist_w, hist_b, period)
+    per_listing = _per_listing_history(watches, bids, listings, period)
     # attributes of each listing with history; watches only count on listings created before newest
     keyed = per_listing.join(attrs, "auction_id", "left")
     feats = items.join(labels, "auction_id", "left").join(brand_mean, "brand_id", "left")
@@ -268,8 +287,8 @@ def user_products(watches: DataFrame, bids: DataFrame, listings: DataFrame, peri
 
     Events are reduced to distinct user-listing pairs before the listing join.
     """
-    hist_w, hist_b = history(watches, bids, listings, period)
-    pairs = hist_w.select("user_id", "auction_id").unionByName(hist_b.select("user_id", "auction_id"))
+    w_pairs, b_pairs = history_pairs(watches, bids, listings, period)
+    pairs = w_pairs.select("user_id", "auction_id").unionByName(b_pairs.select("user_id", "auction_id"))
     pairs = pairs.join(users, "user_id", "left_semi").distinct()
     return pairs.join(listings.select("auction_id", "product_id"), "auction_id").select("user_id", "product_id").distinct()
 
@@ -298,13 +317,13 @@ def pair_time_features(watches: DataFrame, cutoff: Column) -> DataFrame:
     return agg.withColumn("age_span_days", F.col("max_age_days") - F.col("min_age_days"))
 
 
-def user_watch_profile(hist_w: DataFrame, listings: DataFrame, cutoff: Column) -> DataFrame:
+def user_watch_profile(w_pairs: DataFrame, listings: DataFrame, cutoff: Column) -> DataFrame:
     """Per user: history watch count, mean and sum of relist count and price, days since the last watch.
 
     Watches are first reduced to ``(user, listing)`` counts and latest times,
     so the listing join sees each pair once.
     """
-    pairs = hist_w.groupBy("user_id", "auction_id").agg(F.count(F.lit(1)).alias("n"), F.max("ts").alias("last_ts"))
+    pairs = w_pairs.select("user_id", "auction_id", F.col("w").alias("n"), "last_ts")
     priced = pairs.join(listings.select("auction_id", "relist_count", "ref_price"), "auction_id", "left")
     n_relist = F.when(F.col("relist_count").isNotNull(), F.col("n"))
     n_price = F.when(F.col("ref_price").isNotNull(), F.col("n"))
@@ -330,7 +349,8 @@ def user_watch_profile(hist_w: DataFrame, listings: DataFrame, cutoff: Column) -
 def member_profile(target: DataFrame, watches: DataFrame, listings: DataFrame, cutoff: Column) -> DataFrame:
     """Per target member: watch history size, price and relist statistics, days since the last watch."""
     hist = timed(watches).where(F.col("ts") <= cutoff).join(target, "user_id", "left_semi")
-    prof = user_watch_profile(hist, listings, cutoff)
+    pairs = hist.groupBy("user_id", "auction_id").agg(F.count(F.lit(1)).alias("w"), F.max("ts").alias("last_ts"))
+    prof = user_watch_profile(pairs, listings, cutoff)
     out = target.select("user_id").join(prof, "user_id", "left")
     return out.select(
         "user_id",
@@ -381,9 +401,7 @@ def rank_stage_features(
     if labels is None:
         labels = action_labels(watches, bids, period)
     attrs = master.select("auction_id", "product_id", "brand_id", "class_id", "ref_price", "relist_count", "created_at")
-    hist_w, hist_b = history(watches, bids, listings, period)
-    w_pairs = hist_w.groupBy("user_id", "auction_id").agg(F.count(F.lit(1)).alias("w"), F.max("ts").alias("last_ts"))
-    b_pairs = hist_b.groupBy("user_id", "auction_id").agg(F.count(F.lit(1)).alias("b"))
+    w_pairs, b_pairs = history_pairs(watches, bids, listings, period)
     pairs = w_pairs.join(b_pairs, ["user_id", "auction_id"], "full")
     keyed = pairs.join(attrs.select("auction_id", "product_id", "brand_id", "class_id"), "auction_id", "left")
 
@@ -412,7 +430,7 @@ def rank_stage_features(
         )
         rows = rows.join(glob, col, "left").join(by_user, ["user_id", col], "left")
 
-    prof = user_watch_profile(hist_w, listings, period.o)
+    prof = user_watch_profile(w_pairs, listings, period.o)
     rows = rows.join(prof.select(
         "user_id",
         F.col("watch_cnt").alias("user_watch_cnt"), F.col("relist_mean").alias("user_relist_mean"),
@@ -474,9 +492,9 @@ def submission_candidates(
     """Same-product candidates of every target member, with the member's history watch count."""
     users = target.select("user_id")
     cands = same_product_candidates(listings, watches, bids, period, users)
-    hist_w, _ = history(watches, bids, listings, period)
-    wc = hist_w.join(users, "user_id", "left_semi").groupBy("user_id").agg(
-        F.count(F.lit(1)).cast("bigint").alias("user_watch_cnt")
+    w_pairs, _ = history_pairs(watches, bids, listings, period)
+    wc = w_pairs.join(users, "user_id", "left_semi").groupBy("user_id").agg(
+        F.sum("w").cast("bigint").alias("user_watch_cnt")
     )
     return cands.join(wc, "user_id", "left").select(
         "user_id", "auction_id", "product_id", F.coalesce("user_watch_cnt", F.lit(0).cast("bigint")).alias("user_watch_cnt")
