@@ -17,6 +17,8 @@ from mercato.operators.reshape import pivot_steps
 from mercato.sources.sinks import is_complete, write_csv, write_once, write_parquet, write_user_shards
 
 ITEM_FEATURES = [c for c in A.ITEM_STAGE_COLUMNS if c not in ("auction_id", "watch_actioned", "bid_actioned")]
+# Boosting rounds of the pair ranker; each MLlib round is several Spark jobs.
+RANKER_ROUNDS = 30
 
 
 def _auc(scored: DataFrame, score: str, label: str) -> float | None:
@@ -80,7 +82,7 @@ def _fit_ranker(train_stage: DataFrame):
     table = A.ranking_training_table(train_stage)
     data = train_stage.join(table.select("user_id", "auction_id", "label", "weight"), ["user_id", "auction_id"])
     return M.fit_boosted_regressor(
-        data, None, A.RANK_FEATURES, "label", weight="weight", step_size=0.01, max_depth=6, max_iter=60, seed=1
+        data, None, A.RANK_FEATURES, "label", weight="weight", step_size=0.01, max_depth=6, max_iter=RANKER_ROUNDS, seed=1
     )
 
 
