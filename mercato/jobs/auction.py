@@ -17,7 +17,7 @@ from mercato.operators import metrics, ranking, sampling
 from mercato.operators import encoding
 from mercato.plans import auction as A
 from mercato.plans.auction import SUBMISSION, TRAINING, VALIDATION, Period
-from mercato.sources.sinks import is_complete, write_parquet, write_user_shards
+from mercato.sources.sinks import write_once, write_parquet, write_user_shards
 
 DIMENSIONS = ("listings", "genres", "item_classes", "brands")
 LOGS = ("watches", "bids", "sold")
@@ -86,10 +86,7 @@ def weekly_item_features_at(spark: SparkSession, data_dir: str, out_dir: str, pe
     t = inputs(spark, data_dir, *DIMENSIONS, *LOGS)
     parts = []
     for p in periods:
-        path = f"{out_dir}/period_start={p.stamp}"
-        if not is_complete(spark, path):
-            write_parquet(_item_stage(t, p), path)
-        part = spark.read.parquet(path)
+        part = write_once(lambda p=p: _item_stage(t, p), spark, f"{out_dir}/period_start={p.stamp}")
         parts.append(part.select(A.ts_literal(p.oldest).alias("period_start"), *A.ITEM_STAGE_COLUMNS))
     out = parts[0]
     for p in parts[1:]:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from mercato.plans import retail as R
 from mercato.plans.auction import SUBMISSION, TRAINING, VALIDATION, Period
 from mercato.operators.joins import attach_scalars
 from mercato.operators.reshape import pivot_steps
-from mercato.sources.sinks import is_complete, write_csv, write_once, write_parquet, write_user_shards
+from mercato.sources.sinks import completed_attempt, write_csv, write_once, write_parquet, write_user_shards
 
 ITEM_FEATURES = [c for c in A.ITEM_STAGE_COLUMNS if c not in ("auction_id", "watch_actioned", "bid_actioned")]
 # Boosting rounds of the pair ranker; each MLlib round is several Spark jobs.
@@ -141,8 +143,8 @@ def recommend_at(spark: SparkSession, data_dir: str, out_dir: str, period: Perio
     scored = write_once(pair_scores, spark, f"{out_dir}/pair_scores")
     pool = ranking.top_pool(scored.groupBy("auction_id").agg(F.avg("score").alias("score")), "auction_id", "score", 40)
     lists = write_once(lambda: ranking.recommend_top_k(scored, users, pool, 20), spark, f"{out_dir}/lists")
-    if not is_complete(spark, f"{out_dir}/lists_csv"):
-        write_csv(lists.orderBy("user_id", "rank"), f"{out_dir}/lists_csv")
+    if completed_attempt(spark, f"{out_dir}/lists_csv") is None:
+        write_csv(lists.orderBy("user_id", "rank"), f"{out_dir}/lists_csv/attempt-{uuid.uuid4().hex}")
 
     labels = A.action_labels(t["watches"], t["bids"], period)
     truth = labels.join(users, "user_id", "left_semi")

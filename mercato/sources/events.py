@@ -9,10 +9,12 @@ written twice or missed.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mercato.sources.sinks import is_complete, write_parquet
+from mercato.sources.sinks import write_once
 from mercato.sources.tables import read_table
 
 EVENT_COLUMNS = ["kind", "user_id", "auction_id", "ts", "event_date"]
@@ -28,18 +30,18 @@ def tagged_log(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def ingest_events(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
-    """Write every timed event under ``out_dir/events/kind=*/event_date=*`` and return the table."""
+    """Write every timed event under ``out_dir/events/kind=<kind>/attempt-*/event_date=*`` and return the table."""
+    parts = []
     for name, kind in LOG_KINDS.items():
-        events_path = f"{out_dir}/events/kind={kind}"
-        quarantine_path = f"{out_dir}/quarantine/kind={kind}"
         log = tagged_log(spark, data_dir, name)
-        if not is_complete(spark, quarantine_path):
-            bad = log.where(F.col("ts").isNull()).drop("kind").withColumn("reason", F.lit("missing event time"))
-            write_parquet(bad, quarantine_path)
-        if not is_complete(spark, events_path):
-            write_parquet(log.where(F.col("ts").isNotNull()).drop("kind"), events_path, ["event_date"])
-    events = spark.read.option("basePath", f"{out_dir}/events").parquet(*[f"{out_dir}/events/kind={k}" for k in LOG_KINDS.values()])
-    return events.select(
-        F.col("kind").cast("string"), F.col("user_id").cast("bigint"), F.col("auction_id").cast("bigint"),
-        F.col("ts"), F.col("event_date").cast("date"),
-    )
+        bad = log.where(F.col("ts").isNull()).drop("kind").withColumn("reason", F.lit("missing event time"))
+        write_once(lambda bad=bad: bad, spark, f"{out_dir}/quarantine/kind={kind}")
+        good = write_once(
+            lambda log=log: log.where(F.col("ts").isNotNull()).drop("kind"), spark, f"{out_dir}/events/kind={kind}",
+            ["event_date"],
+        )
+        parts.append(good.select(
+            F.lit(kind).alias("kind"), F.col("user_id").cast("bigint"), F.col("auction_id").cast("bigint"),
+            F.col("ts"), F.col("event_date").cast("date"),
+        ))
+    return reduce(DataFrame.unionByName, parts)

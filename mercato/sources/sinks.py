@@ -1,26 +1,41 @@
 """Writers: every job ends in a Parquet (or CSV) table it can be restarted from.
 
-Writers never overwrite: each run writes into a folder of its own, and a
-finished folder (one holding ``_SUCCESS``) is reused instead of recomputed.
+Writers never overwrite or delete: each run writes into a folder of its own,
+restartable stages write each attempt into an ``attempt-<id>`` folder, and a
+finished attempt (one holding ``_SUCCESS``) is reused instead of recomputed.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def _fs_path(spark: SparkSession, path: str):
+    hpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath, hpath.getFileSystem(spark._jsc.hadoopConfiguration())
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """True when ``path`` holds a finished Spark write (its ``_SUCCESS`` marker)."""
-    jvm = spark._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/_SUCCESS")
-    fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
+    hpath, fs = _fs_path(spark, f"{path.rstrip('/')}/_SUCCESS")
     return bool(fs.exists(hpath))
 
 
+def completed_attempt(spark: SparkSession, path: str) -> str | None:
+    """The first finished ``attempt-*`` folder below ``path``, if any."""
+    hpath, fs = _fs_path(spark, f"{path.rstrip('/')}/attempt-*/_SUCCESS")
+    found = fs.globStatus(hpath)
+    if not found:
+        return None
+    folders = sorted(str(st.getPath().getParent().toString()) for st in found)
+    return folders[0]
+
+
 def write_parquet(
     df: DataFrame,
     path: str,
@@ -42,14 +57,17 @@ def write_parquet(
 
 
 def write_once(df_builder, spark: SparkSession, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write the frame built by ``df_builder()`` unless ``path`` is already complete.
+    """Write the frame built by ``df_builder()`` unless a finished write of it exists.
 
-    Used for restartable stages: a stage whose output exists is read back
-    instead of recomputed.
+    Each attempt writes into its own ``attempt-<id>`` folder below ``path``;
+    a stage with a finished attempt is read back instead of recomputed, and
+    an attempt cut short by a failure is simply ignored (nothing is deleted
+    or overwritten).
     """
-    if is_complete(spark, path):
-        return spark.read.parquet(path)
-    return write_parquet(df_builder(), path, partition_by)
+    done = completed_attempt(spark, path)
+    if done is not None:
+        return spark.read.parquet(done)
+    return write_parquet(df_builder(), f"{path.rstrip('/')}/attempt-{uuid.uuid4().hex}", partition_by)
 
 
 def write_csv(df: DataFrame, path: str) -> None:

@@ -5,6 +5,7 @@ import os
 from mercato.jobs import auction, models
 from mercato.plans import auction as A
 from mercato.sources.events import ingest_events
+from mercato.sources.sinks import completed_attempt
 
 
 def rows(df):
@@ -15,7 +16,8 @@ def test_weekly_features_compute_only_missing_periods(spark, sf0001, scratch):
     periods = A.weekly_periods("2023-11-27 00:00:00", 4)
     out = os.path.join(scratch, "weeks")
     partial = auction.weekly_item_features_at(spark, sf0001, out, periods[:2])
-    first = os.path.join(out, f"period_start={periods[0].stamp}", "_SUCCESS")
+    first = os.path.join(completed_attempt(spark, os.path.join(out, f"period_start={periods[0].stamp}")), "_SUCCESS")
+    first = first.replace("file:", "")
     stamp = os.path.getmtime(first)
     full = auction.weekly_item_features_at(spark, sf0001, out, periods)
     assert os.path.getmtime(first) == stamp
@@ -35,7 +37,7 @@ def test_event_ingest_rerun_adds_no_rows(spark, sf0001, scratch):
 def test_recommend_restarts_from_completed_stages(spark, sf0001, scratch):
     out = os.path.join(scratch, "stages")
     first = models.recommend_at(spark, sf0001, out)
-    marker = os.path.join(out, "pair_scores", "_SUCCESS")
+    marker = os.path.join(completed_attempt(spark, os.path.join(out, "pair_scores")), "_SUCCESS").replace("file:", "")
     stamp = os.path.getmtime(marker)
     again = models.recommend_at(spark, sf0001, out)
     assert os.path.getmtime(marker) == stamp
@@ -44,3 +46,14 @@ def test_recommend_restarts_from_completed_stages(spark, sf0001, scratch):
     counts = first.groupBy("user_id").count().collect()
     assert all(c["count"] <= 20 for c in counts)
     assert len(per_user) == len(counts)
+
+
+def test_write_once_ignores_an_unfinished_attempt(spark, scratch):
+    from mercato.sources.sinks import write_once
+
+    # an attempt folder without its success marker, as a crashed write leaves it
+    os.makedirs(os.path.join(scratch, "stage", "attempt-crashed"))
+    df = write_once(lambda: spark.range(3), spark, os.path.join(scratch, "stage"))
+    assert df.count() == 3
+    again = write_once(lambda: spark.range(5), spark, os.path.join(scratch, "stage"))
+    assert again.count() == 3
