@@ -2,6 +2,7 @@
 
 import datetime as dt
 import decimal
+import math
 import os
 
 import duckdb
@@ -23,17 +24,26 @@ def job(name):
 
 
 def norm(v):
-    if isinstance(v, float):
-        return round(v, 6) if v == v else "nan"
     if isinstance(v, decimal.Decimal):
-        return round(float(v), 6)
+        return float(v)
     if isinstance(v, (dt.datetime, dt.date)):
         return v.isoformat()
     return v
 
 
+def sort_key(row):
+    # exact fields first; floats only coarsely, so float noise cannot reorder rows
+    return tuple((0, repr(round(v, 3))) if isinstance(v, float) else (1, repr(v)) for v in row)
+
+
 def canon(rows):
-    return sorted((tuple(norm(v) for v in r) for r in rows), key=repr)
+    return sorted((tuple(norm(v) for v in r) for r in rows), key=sort_key)
+
+
+def same(a, b):
+    if isinstance(a, float) and isinstance(b, float):
+        return (a != a and b != b) or math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    return a == b
 
 
 @pytest.fixture(scope="module")
@@ -52,4 +62,5 @@ def test_job_matches_statement(spark, sf001, duck, name):
     want = canon(res.fetchall())
     assert [c for c in df.columns] == [d[0] for d in res.description]
     assert len(got) == len(want)
-    assert got == want
+    for g, w in zip(got, want):
+        assert len(g) == len(w) and all(same(x, y) for x, y in zip(g, w)), (g, w)
