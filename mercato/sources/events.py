@@ -29,6 +29,17 @@ def tagged_log(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     )
 
 
+def _by_day(events: DataFrame) -> DataFrame:
+    """Range-partition on (event_date, auction_id) before a write partitioned by day.
+
+    Each task then holds a contiguous span of days, so the write produces
+    about one file per task and day boundary instead of one per task and day,
+    and the sampled range bounds keep the tasks even when some days are busy.
+    """
+    n = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return events.repartitionByRange(n, "event_date", "auction_id")
+
+
 def ingest_events(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """Write every timed event under ``out_dir/events/kind=<kind>/attempt-*/event_date=*`` and return the table."""
     parts = []
@@ -37,8 +48,8 @@ def ingest_events(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame
         bad = log.where(F.col("ts").isNull()).drop("kind").withColumn("reason", F.lit("missing event time"))
         write_once(lambda bad=bad: bad, spark, f"{out_dir}/quarantine/kind={kind}")
         good = write_once(
-            lambda log=log: log.where(F.col("ts").isNotNull()).drop("kind"), spark, f"{out_dir}/events/kind={kind}",
-            ["event_date"],
+            lambda log=log: _by_day(log.where(F.col("ts").isNotNull()).drop("kind")), spark,
+            f"{out_dir}/events/kind={kind}", ["event_date"],
         )
         parts.append(good.select(
             F.lit(kind).alias("kind"), F.col("user_id").cast("bigint"), F.col("auction_id").cast("bigint"),
