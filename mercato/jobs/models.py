@@ -19,8 +19,10 @@ from mercato.operators.reshape import pivot_steps
 from mercato.sources.sinks import completed_attempt, write_csv, write_once, write_parquet, write_user_shards
 
 ITEM_FEATURES = [c for c in A.ITEM_STAGE_COLUMNS if c not in ("auction_id", "watch_actioned", "bid_actioned")]
-# Boosting rounds of the pair ranker; each MLlib round is several Spark jobs.
+# Boosting rounds of the pair ranker; each MLlib round is several Spark jobs.  The
+# cascade's final ranker gets more rounds: its lists are the product.
 RANKER_ROUNDS = 30
+CASCADE_RANKER_ROUNDS = 60
 
 
 def _auc(scored: DataFrame, score: str, label: str) -> float | None:
@@ -80,11 +82,11 @@ def _rank_frames(t: dict[str, DataFrame], period: Period, users: DataFrame | Non
     return A.rank_stage_features(cands, t["listings"], _master(t), t["watches"], t["bids"], period, labels)
 
 
-def _fit_ranker(train_stage: DataFrame):
+def _fit_ranker(train_stage: DataFrame, rounds: int = RANKER_ROUNDS):
     table = A.ranking_training_table(train_stage)
     data = train_stage.join(table.select("user_id", "auction_id", "label", "weight"), ["user_id", "auction_id"])
     return M.fit_boosted_regressor(
-        data, None, A.RANK_FEATURES, "label", weight="weight", step_size=0.01, max_depth=6, max_iter=RANKER_ROUNDS, seed=1
+        data, None, A.RANK_FEATURES, "label", weight="weight", step_size=0.01, max_depth=6, max_iter=rounds, seed=1
     )
 
 
@@ -137,7 +139,7 @@ def recommend_at(spark: SparkSession, data_dir: str, out_dir: str, period: Perio
     pairs_now = write_once(lambda: _rank_frames(t, period, users, labelled=False), spark, f"{out_dir}/pairs_serve")
 
     def pair_scores() -> DataFrame:
-        model = _fit_ranker(pairs_train)
+        model = _fit_ranker(pairs_train, CASCADE_RANKER_ROUNDS)
         return M.predict_value(model, pairs_now, A.RANK_FEATURES, ["user_id", "auction_id"])
 
     scored = write_once(pair_scores, spark, f"{out_dir}/pair_scores")
