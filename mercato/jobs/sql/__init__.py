@@ -10,7 +10,7 @@ from __future__ import annotations
 from importlib import resources
 
 
-def oracle_statements() -> dict[str, str]:
+def sql_statements() -> dict[str, str]:
     """``{query name: SQL text}`` for every statement shipped with the package."""
     out = {}
     for entry in resources.files(__package__).iterdir():

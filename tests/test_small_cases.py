@@ -35,7 +35,7 @@ def test_ndcg_is_zero_without_relevance(spark):
     assert metrics.ndcg_per_user(lists, labels, 20).first()["ndcg"] == 0.0
 
 
-def test_missed_action_earns_credit_in_reference_mode_only(spark):
+def test_missed_action_earns_credit_in_appended_mode_only(spark):
     lists = spark.createDataFrame([(1, 99, 0)], "user_id long, auction_id long, rank int")
     labels = spark.createDataFrame([(1, 5, 1, 0)], "user_id long, auction_id long, watch_actioned int, bid_actioned int")
     ref = metrics.ndcg_per_user(lists, labels, 20).first()["ndcg"]

@@ -9,11 +9,11 @@ import duckdb
 import pytest
 
 from mercato.jobs import auction, models, profile, retail, streams
-from mercato.jobs.sql import oracle_statements
+from mercato.jobs.sql import sql_statements
 from mercato.sources.schemas import AUCTION_TABLES, RETAIL_TABLES
 
 JOB_MODULES = (retail, auction, models, profile, streams)
-STATEMENTS = oracle_statements()
+STATEMENTS = sql_statements()
 
 
 def job(name):
