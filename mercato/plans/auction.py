@@ -20,7 +20,6 @@ behind a size check.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -506,5 +505,3 @@ def recent_watch_counts(watches: DataFrame, period: Period, days: int = 7) -> Da
     w = timed(watches).where((F.col("ts") > period.minus_days(days)) & (F.col("ts") <= period.o))
     return w.groupBy("auction_id").agg(F.count(F.lit(1)).alias("score"))
 
-
-__all__ = [n for n in dir() if not n.startswith("_") and n not in ("annotations", "Sequence")]

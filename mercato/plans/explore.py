@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from mercato.functions import seeded_hash
 from mercato.operators.joins import broadcast_checked
 from mercato.plans.retail import calendar_days, distinct_series, melt_cells
-from mercato.sources.schemas import SERIES_ID_COLUMNS
 
 
 def _history_long(sales: DataFrame, calendar: DataFrame, keep=("id", "cat_id", "store_id")) -> DataFrame:
@@ -185,9 +184,3 @@ def demand_quantiles(sales: DataFrame, calendar: DataFrame, probs=(0.5, 0.9, 0.9
     names = [f"q{int(round(p * 100))}" for p in probs]
     return q.select("cat_id", *[F.col("q")[i].cast("int").alias(n) for i, n in enumerate(names)])
 
-
-__all__ = [
-    "series_history", "item_prices_of", "seasonal_profile", "series_per_category", "daily_group_totals",
-    "store_moving_average", "daily_totals", "extreme_days", "calendar_heatmap", "log_price_histogram",
-    "sample_series", "demand_quantiles", "SERIES_ID_COLUMNS",
-]
