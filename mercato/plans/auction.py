@@ -198,7 +198,7 @@ def active_items(listings: DataFrame, watches: DataFrame, sold: DataFrame, perio
     Created before ``newest``; created after ``newest - 1 month`` or watched in
     ``(newest - 1 month, oldest]``; no sale before ``oldest``.
     """
-    month_ago = F.add_months(period.n, -1).cast("timestamp_ntz")
+    month_ago = period.n - F.expr("INTERVAL 1 MONTH")  # keeps the time of day; clamps to month end
     created = cut_listings(listings, period)
     recent = created.where(F.col("created_at") > month_ago).select("auction_id")
     watched = timed(watches).where((F.col("ts") > month_ago) & (F.col("ts") <= period.o)).select("auction_id")

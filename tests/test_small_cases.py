@@ -137,3 +137,14 @@ def test_ranking_table_labels_and_weights(spark):
     assert [r.label for r in rows] == [0, 1, 1, 1]
     assert [r.weight for r in rows] == [1, 1, 2, 2]
     assert {r.group_size for r in rows} == {4}
+
+
+def test_month_before_label_end_keeps_time_and_clamps(spark):
+    # made-up listings around a label end of 2024-03-31 12:00; one month earlier is 2024-02-29 12:00
+    period = A.Period("2024-03-30 12:00:00", "2024-03-31 12:00:00")
+    listings = spark.createDataFrame(
+        [(1, dt.datetime(2024, 2, 29, 13)), (2, dt.datetime(2024, 2, 29, 11))], "auction_id long, created_at timestamp_ntz"
+    )
+    empty = spark.createDataFrame([], "user_id long, auction_id long, ts timestamp_ntz")
+    sold = spark.createDataFrame([], "auction_id long, ts timestamp_ntz")
+    assert [r.auction_id for r in A.active_items(listings, empty, sold, period).collect()] == [1]
