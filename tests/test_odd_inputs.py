@@ -42,3 +42,14 @@ def test_panel_is_gap_free_on_odd_inputs(spark, odd_dir):
 def test_ndcg_lies_in_unit_interval(spark, odd_dir):
     vals = [r.ndcg for r in auction.popularity_ndcg_per_user(spark, odd_dir).collect()]
     assert all(0.0 <= v <= 1.0 for v in vals)
+
+
+def test_grid_is_bounded_per_member_with_shares_in_unit_interval(spark, sf0001):
+    from mercato.jobs import models
+
+    grid = models.grid_stage_features(spark, sf0001, shortlist=10)
+    per_member = [r["count"] for r in grid.groupBy("user_id").count().collect()]
+    assert per_member and max(per_member) <= 10
+    assert grid.select("user_id", "auction_id").distinct().count() == grid.count()
+    shares = grid.select("brand_share", "class_share").collect()
+    assert all(0.0 <= r.brand_share <= 1.0 and 0.0 <= r.class_share <= 1.0 for r in shares)
