@@ -127,7 +127,7 @@ def calendar_heatmap(sales: DataFrame, calendar: DataFrame, window_days: int = 3
     windows = years.select(
         "year", F.date_sub(jan1, F.weekday(jan1)).alias("start")
     ).withColumn("end", F.date_add("start", window_days - 1))
-    windows = F.broadcast(windows)
+    windows = F.broadcast(windows)  # one row per calendar year of the history
     candidates = daily.select(
         "cat_id", "date", "value",
         F.explode(F.array(F.year("date") - 1, F.year("date"), F.year("date") + 1)).alias("year"),
@@ -153,7 +153,7 @@ def log_price_histogram(prices: DataFrame, sales: DataFrame, bins: int = 20) ->
     )
     rng = values.groupBy("cat_id").agg(F.min("v").alias("lo"), F.max("v").alias("hi"))
     width = (F.col("hi") - F.col("lo")) / F.lit(float(bins))
-    binned = values.join(F.broadcast(rng), "cat_id").select(
+    binned = values.join(broadcast_checked(rng), "cat_id").select(
         "cat_id",
         F.when(F.col("hi") == F.col("lo"), F.lit(1))
         .otherwise(F.least(F.floor(F.lit(float(bins)) * (F.col("v") - F.col("lo")) / (F.col("hi") - F.col("lo"))) + 1, F.lit(bins)))

@@ -220,6 +220,7 @@ def coded_calendar(calendar: DataFrame, dictionary: DataFrame, n_days: int) -> D
     cal = cal.select(*[c for c in cal.columns if c not in EVENT_COLUMNS],
                      *[F.coalesce(F.col(c), F.lit(UNKNOWN)).alias(c) for c in EVENT_COLUMNS])
     for c in EVENT_COLUMNS:
+        # event values come from calendar days, so this dictionary is calendar-sized
         cal = _encode(cal, F.broadcast(dictionary.where(F.col("column_name") == c)), c)
     return cal
 
