@@ -21,14 +21,25 @@ from mercato.sources import schemas
 from mercato.sources.tables import read_table
 
 
+def _is_folder(spark: SparkSession, path: str) -> bool:
+    hpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
+
+
 def read_log_stream(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """Stream a log table (``watches``, ``bids`` or ``sold``) in file order."""
-    return (
-        spark.readStream.schema(schemas.FIXED_SCHEMAS[name])
-        .option("pathGlobFilter", f"{name}.parquet")
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(data_dir)
+    """Stream a log table (``watches``, ``bids`` or ``sold``) in file order.
+
+    ``{data_dir}/{name}.parquet`` may be one file or a folder that new files
+    keep arriving in; each run picks up the files its checkpoint has not seen.
+    """
+    reader = (
+        spark.readStream.schema(schemas.FIXED_SCHEMAS[name]).option("maxFilesPerTrigger", max_files_per_trigger)
     )
+    path = f"{data_dir.rstrip('/')}/{name}.parquet"
+    if _is_folder(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
 
 
 def _append_batches(path: str):

@@ -39,3 +39,19 @@ def test_dedup_keeps_each_event_once(spark, sf0001, scratch):
     again = logs.run_watch_dedup(spark, sf0001, scratch)
     w = read_table(spark, sf0001, "watches").where(F.col("ts").isNotNull()).distinct()
     assert rows(got) == rows(w) == rows(again)
+
+
+def test_counts_resume_after_a_stop_with_new_files(spark, sf0001, scratch):
+    # the watch log arrives in two files; the stream is stopped after the first
+    log_dir = f"{scratch}/logs"
+    w = read_table(spark, sf0001, "watches")
+    first, second = w.randomSplit([0.5, 0.5], seed=3)
+    first.write.parquet(f"{log_dir}/watches.parquet/part=1")
+    out = f"{scratch}/out"
+    logs.run_item_daily_counts(spark, log_dir, out)
+    second.write.parquet(f"{log_dir}/watches.parquet/part=2")
+    got = logs.run_item_daily_counts(spark, log_dir, out)
+    batch = w.where(F.col("ts").isNotNull()).groupBy("auction_id", F.to_date("ts").alias("event_date")).agg(
+        F.count(F.lit(1)).alias("n_watches")
+    )
+    assert rows(got) == rows(batch)
