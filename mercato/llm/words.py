@@ -42,20 +42,26 @@ def _power(base: np.uint64, n: int) -> np.ndarray:
     """base**0 .. base**(n-1) modulo 2**64."""
     table = _powers.get(int(base))
     if table is None or len(table) < n:
-        table = np.full(max(n, BLOCK_BYTES + 1), base, np.uint64)
+        table = np.full(max(n, BLOCK_BYTES + 128), base, np.uint64)
         table[0] = 1
         np.multiply.accumulate(table, out=table)
-        if n <= BLOCK_BYTES + 1:
+        if n <= BLOCK_BYTES + 128:
             _powers[int(base)] = table
     return table[:n]
 
 
-def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """64-bit hash of each byte span ``data[start:end]``; equal spans hash alike wherever they lie."""
+def prefix_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Tables ``total`` and ``inverse``: ``(total[b] - total[a]) * inverse[a]`` tells equal spans ``data[a:b]``."""
     n = len(data)
     total = np.zeros(n + 1, np.uint64)
     np.cumsum((data.astype(np.uint64) + np.uint64(1)) * _power(_BASE, n), out=total[1:])
-    h = (total[ends] - total[starts]) * _power(_BASE_INVERSE, n + 1)[starts]
+    return total, _power(_BASE_INVERSE, n + 1)
+
+
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """64-bit hash of each byte span ``data[start:end]``; equal spans hash alike wherever they lie."""
+    total, inverse = prefix_hashes(data)
+    h = (total[ends] - total[starts]) * inverse[starts]
     return mix(h + (ends - starts).astype(np.uint64))
 
 
