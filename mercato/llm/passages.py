@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mercato.llm.words import BLOCK_BYTES, blocks, mix, prefix_hashes
+from mercato.llm.words import BLOCK_BYTES, blocks, gather, mix, prefix_hashes
 from mercato.sources.tables import table_path
 
 LENGTH = 100
@@ -38,12 +38,6 @@ RUN, DONE, WINDOW = 0, 1, 2
 # The mark tells texts apart whose documents share an id.
 
 
-def _gather(starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Indices of all positions in the given spans, one after another, and the offsets of the spans among them."""
-    offsets = np.concatenate(([0], np.cumsum(sizes)))
-    return np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], sizes), offsets
-
-
 def _strings(offsets: np.ndarray, data: np.ndarray) -> pa.Array:
     buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data)]
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
@@ -141,7 +135,7 @@ def _located(docs: pa.Table, rows: pa.Table, names: list[str]) -> Iterator[tuple
         keys = key(np.asarray(own.fill_null(0)), marks)
         low, high = np.searchsorted(wanted, keys), np.searchsorted(wanted, keys, "right")
         high[np.asarray(own.is_null())] = 0
-        picked, _ = _gather(low, np.maximum(high - low, 0))
+        picked, _ = gather(low, np.maximum(high - low, 0))
         document = np.repeat(np.arange(len(keys)), np.maximum(high - low, 0))
         yield block, own, marks, document, [c[order[picked]] for c in columns]
 
@@ -168,13 +162,13 @@ def _with_bytes(docs: pa.Table, rows: pa.Table) -> pa.Table:
             out.append(_found(ids[document[done]], ids[document[done]], place[done], DONE))
         runs = np.flatnonzero(kind == RUN)
         if len(runs):
-            picked, offsets = _gather(block.offsets[document[runs]] + start[runs], count[runs] + LENGTH - 1)
+            picked, offsets = gather(block.offsets[document[runs]] + start[runs], count[runs] + LENGTH - 1)
             data = _strings(offsets, block.data[picked])
             out.append(_found(anchor[runs], ids[document[runs]], place[runs], RUN, data))
         loose = np.flatnonzero(kind == WINDOW)
         if len(loose):
             total, inverse = prefix_hashes(block.data)
-            picked, _ = _gather(start[loose], count[loose])
+            picked, _ = gather(start[loose], count[loose])
             row = np.repeat(loose, count[loose])
             at = block.offsets[document[row]] + picked
             hashes = mix((total[at + LENGTH] - total[at]) * inverse[at])

@@ -65,6 +65,12 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return mix(h + (ends - starts).astype(np.uint64))
 
 
+def gather(starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Indices of all positions in the given spans, one after another, and the offsets of the spans among them."""
+    offsets = np.concatenate(([0], np.cumsum(sizes)))
+    return np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], sizes), offsets
+
+
 @dataclass
 class Block:
     """Consecutive texts of a batch: ``rows`` are their positions in it."""
