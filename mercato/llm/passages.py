@@ -33,6 +33,8 @@ TRANSFORM_BYTES = 1 << 18
 
 _LOW = np.uint64((1 << 24) - 1)
 RUN, DONE, WINDOW = 0, 1, 2
+#: Run hash of a copy that was found before the shuffle.
+SEEN = 0
 
 # A place packs where windows lie in a document: first start << 24 | text mark << 8 | number of windows.
 # The mark tells texts apart whose documents share an id.
@@ -84,6 +86,10 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 anchor, run, first, count = _anchored(block.data[piece], document[piece])
                 row = document[first + low]
                 place = (first + low - block.offsets[row]) << 24 | marks[row] << 8 | count
+                # Copies within the block need no comparison elsewhere: spread them, with SEEN for their run.
+                order = np.lexsort((place, ids[row], run))
+                copies = order[_later(ids[row][order], place[order], run[order])]
+                run[copies], anchor[copies] = SEEN, mix(place[copies].astype(np.uint64))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(x) for x in (anchor.view(np.int64), run.view(np.int64), ids[row], place)],
                     ["anchor", "run", "doc_id", "place"],
@@ -105,16 +111,22 @@ def _starts(*keys: np.ndarray) -> np.ndarray:
     return fresh
 
 
+def _later(ids: np.ndarray, place: np.ndarray, *keys: np.ndarray) -> np.ndarray:
+    """Sorted rows that come after the first of their group; copies of that first row do not."""
+    fresh = _starts(*keys)
+    first = np.flatnonzero(fresh)[np.cumsum(fresh) - 1] if len(ids) else np.zeros(0, np.int64)
+    return (ids != ids[first]) | (place != place[first])
+
+
 def _repeated_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Runs seen before as a whole (DONE), and the first of each kind where an anchor has several (RUN, WINDOW)."""
     anchor, run, ids, place = _columns(batches, ["anchor", "run", "doc_id", "place"])
     order = np.lexsort((place, ids, run, anchor))
     anchor, run, ids, place = anchor[order], run[order], ids[order], place[order]
     new_anchor, new_run = _starts(anchor), _starts(anchor, run)
-    first = np.flatnonzero(new_run)[np.cumsum(new_run) - 1] if len(run) else order
     kinds = np.bincount(np.cumsum(new_anchor) - 1, new_run)[np.cumsum(new_anchor) - 1] if len(run) else order
     kind = np.where(kinds > GROUP_LIMIT, WINDOW, RUN)
-    kind[(ids != ids[first]) | (place != place[first])] = DONE
+    kind[_later(ids, place, anchor, run) | (run == SEEN)] = DONE
     keep = (kind == DONE) | (new_run & (kinds > 1))
     names = ["anchor", "doc_id", "place", "kind"]
     yield pa.RecordBatch.from_arrays([pa.array(x[keep]) for x in (anchor, ids, place, kind.astype(np.int32))], names)
@@ -249,9 +261,7 @@ def _later_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     key, ids, place = (np.concatenate(x) for x in zip(*loose, strict=True))
     order = np.lexsort((place, ids, key))
     key, ids, place = key[order], ids[order], place[order]
-    fresh = _starts(key)
-    first = np.flatnonzero(fresh)[np.cumsum(fresh) - 1] if len(key) else order
-    later = (ids != ids[first]) | (place != place[first])
+    later = _later(ids, place, key)
     yield _ranges(ids[later], place[later])
 
     table = pa.Table.from_batches(rows).combine_chunks().sort_by("key")
