@@ -5,13 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mercato.session import checkpoint_root
+from mercato.session import new_run_dir
+from mercato.sources.sinks import write_parquet
 
 
 def saved(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder and read it back: short lineage, safe against lost executors."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Write ``df`` as a table in the shared folder and read it back.
+
+    Lost executors cost no earlier step then, and a loop's plan stays small:
+    unlike a checkpoint, a table carries over no constraints on its columns.
+    """
+    return write_parquet(df, new_run_dir(df.sparkSession, "steps"))
 
 
 def components(links: DataFrame) -> DataFrame:

@@ -32,6 +32,8 @@ CLASSES = OWN_CLASS + SHARED_CLASSES + 1
 END_CLASS = CLASSES - 1
 #: Documents whose classes give the states their first shape.
 SEED_DOCUMENTS = 2000
+#: Training reads texts in pieces of so many tokens, which run side by side; scoring never cuts a text.
+TRAINING_PIECE = 512
 
 
 @dataclass
@@ -124,7 +126,7 @@ ENCODED = (
 )
 
 
-def _sequences(column: pa.Array, limit: int = 1 << 20) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+def _sequences(column: pa.Array, limit: int = 1 << 21) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
     """Class sequences with their end class, longest first: (rows, lengths, starts, classes)."""
     for block in blocks(column, limit):
         rows = np.array(block.rows)
@@ -181,8 +183,13 @@ def _baum_welch(states: States) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = States(np.zeros(STATES), np.zeros((STATES, STATES)), np.zeros((STATES, CLASSES)))
         for batch in batches:
-            for _, lengths, starts, classes in _sequences(batch.column("classes"), 1 << 19):
-                _expected(states, lengths, starts, classes, sums)
+            for _, lengths, starts, classes in _sequences(batch.column("classes")):
+                pieces = -(-lengths // TRAINING_PIECE)
+                nth = np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+                left = np.repeat(lengths, pieces) - nth * TRAINING_PIECE
+                order = np.argsort(-np.minimum(left, TRAINING_PIECE), kind="stable")
+                begin = (np.repeat(starts, pieces) + nth * TRAINING_PIECE)[order]
+                _expected(states, np.minimum(left, TRAINING_PIECE)[order], begin, classes, sums)
         # One row per state and column: its start, then its moves, then its emissions.
         flat = np.concatenate([sums.start[:, None], sums.move, sums.emit], axis=1)
         state, column = np.nonzero(flat)
@@ -236,6 +243,29 @@ def _score(states: States) -> Callable:
     return run
 
 
+def _head(counts: DataFrame) -> tuple[dict[str, np.ndarray], int, dict[int, tuple[int, int]]]:
+    """Frequent words, how many have a class of their own, and (tokens, types) of each shared class.
+
+    The words above a count are taken, the lowest step of a logarithmic scale
+    at which they are at most ``HEAD``.
+    """
+    step = F.floor(F.log2("count") * 8)
+    steps = counts.groupBy(step.alias("step")).count().orderBy(F.desc("step")).collect()
+    sizes = np.cumsum([r["count"] for r in steps])
+    taken = int(np.searchsorted(sizes, HEAD, "right"))
+    table = counts.where(step >= steps[taken - 1]["step"]).toArrow() if taken else counts.limit(0).toArrow()
+    head = {n: np.concatenate([np.zeros(0, t), *map(np.asarray, table[n].chunks)]).astype(t)
+            for n, t in (("word", np.int64), ("count", np.int64), ("class", np.int16))}
+    head["word"] = head["word"].view(np.uint64)
+    top = np.lexsort((head["word"], -head["count"]))[:OWN_CLASS]
+    totals = counts.groupBy("class").agg(F.sum("count").alias("n"), F.count("*").alias("types")).collect()
+    shared = {r["class"]: (r["n"], r["types"]) for r in totals}
+    for kind, n in zip(head["class"][top].tolist(), head["count"][top].tolist(), strict=True):
+        shared[kind] = (shared[kind][0] - n, shared[kind][1] - 1)
+    head["class"][top] = np.arange(len(top))
+    return head, len(top), shared
+
+
 def score_texts(docs: DataFrame) -> DataFrame:
     """Score every row of ``docs(doc_id, text, held_out)``, learning from those not held out.
 
@@ -253,22 +283,14 @@ def score_texts(docs: DataFrame) -> DataFrame:
         .groupBy("word").agg(F.sum("count").alias("count"), F.min("class").alias("class"))
     )
     ends = training.count()
-    head = counts.orderBy(F.desc("count"), "word").limit(HEAD).toArrow()
-    hashes = np.asarray(head["word"].combine_chunks()).view(np.uint64) if head.num_rows else np.zeros(0, np.uint64)
-    order = np.argsort(hashes)
-    ranked = np.asarray(head["class"].combine_chunks()).copy() if head.num_rows else np.zeros(0, np.int16)
-    own = min(OWN_CLASS, len(ranked))
-    ranked[:own] = np.arange(own)
+    head, own, shared = _head(counts)
+    order = np.argsort(head["word"])
     # The last entry stands for words outside the index.
-    frequent = np.asarray(head["count"].combine_chunks()) if head.num_rows else np.zeros(0, np.int64)
-    vocabulary = Vocabulary(HashIndex(hashes), np.append(frequent[order], 0), np.append(ranked[order], np.int16(0)))
-    own_words = F.broadcast(counts.orderBy(F.desc("count"), "word").limit(OWN_CLASS).select("word"))
-    shared = {
-        r["class"]: r for r in counts.join(own_words, "word", "left_anti").groupBy("class")
-        .agg(F.sum("count").alias("count"), F.count("*").alias("types")).collect()
-    }
-    tokens = int(frequent[:own].sum()) + sum(r["count"] for r in shared.values()) + ends
-    types = own + sum(r["types"] for r in shared.values()) + (ends > 0)
+    vocabulary = Vocabulary(
+        HashIndex(head["word"]), np.append(head["count"][order], 0), np.append(head["class"][order], np.int16(0))
+    )
+    tokens = int(head["count"][head["class"] < OWN_CLASS].sum()) + sum(n for n, _ in shared.values()) + ends
+    types = own + sum(n for _, n in shared.values()) + (ends > 0)
 
     encoded = saved(docs.mapInArrow(_encode(vocabulary), ENCODED).withColumn("row", F.monotonically_increasing_id()))
     learning = encoded.where("NOT held_out").select("classes")
@@ -284,8 +306,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
     # A shared class is one event of the states; a word is then drawn from it by its add-one count.
     within = np.zeros(CLASSES)
     for k in range(OWN_CLASS, END_CLASS):
-        r = shared.get(k)
-        within[k] = np.log(r["count"] + r["types"] + 1) if r else 0.0
+        within[k] = np.log(sum(shared.get(k, (0, 0))) + 1)
     states = replace(states, emit=states.emit * np.exp(-within))
 
     rare = (

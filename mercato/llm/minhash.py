@@ -98,9 +98,10 @@ def _candidates(sets: DataFrame) -> DataFrame:
     """Pairs (a, b) of sets that share a band and whose estimate allows the threshold.
 
     Small buckets give all their pairs.  In a large one every member meets one
-    centre, drawn anew for each band; members unlike it form a bucket of their
-    own with a new centre, until none are left.  So a bucket of n near copies
-    gives n pairs, not n squared.
+    centre, drawn anew for each band, so n near copies give n pairs, not n
+    squared.  Members unlike their centre form a bucket of their own for the
+    next round, in which four times larger buckets count as small, so that
+    every member is compared after a few rounds.
     """
     packed = sets.select("doc_id", "packed")
 
@@ -110,7 +111,7 @@ def _candidates(sets: DataFrame) -> DataFrame:
         return pairs.join(left, "a").join(right, "b").withColumn("estimate", estimate("pa", "pb")).drop("pa", "pb")
 
     members = sets.select("doc_id", F.explode("bands").alias("band"))
-    found = None
+    found, limit = None, SMALL_BUCKET
     while True:
         centres = members.groupBy("band").agg(
             F.count("*").alias("n"), F.min(F.struct(F.xxhash64("band", "doc_id"), "doc_id")).alias("c")
@@ -118,12 +119,12 @@ def _candidates(sets: DataFrame) -> DataFrame:
         shared = saved(
             members.join(centres.where("n > 1").select("band", "n", F.col("c.doc_id").alias("centre")), "band")
         )
-        small = shared.where(F.col("n") <= SMALL_BUCKET)
+        small = shared.where(F.col("n") <= limit)
         pairs = (
             small.select("band", F.col("doc_id").alias("a"))
             .join(small.select("band", F.col("doc_id").alias("b")), "band").where("a < b").select("a", "b").distinct()
         )
-        spokes = shared.where((F.col("n") > SMALL_BUCKET) & (F.col("doc_id") != F.col("centre")))
+        spokes = shared.where((F.col("n") > limit) & (F.col("doc_id") != F.col("centre")))
         tested = saved(
             alike(spokes.select(F.least("doc_id", "centre").alias("a"), F.greatest("doc_id", "centre").alias("b"))
                   .distinct().unionByName(pairs).distinct())
@@ -132,11 +133,10 @@ def _candidates(sets: DataFrame) -> DataFrame:
         found = links if found is None else found.unionByName(links)
         unlike = tested.where(F.col("estimate") < LEAST_ESTIMATE)
         both = unlike.select(F.col("a").alias("doc_id"), F.col("b").alias("centre")).union(unlike.select("b", "a"))
-        members = spokes.join(both, ["doc_id", "centre"]).select(
-            "doc_id", F.xxhash64("band", F.lit(1)).alias("band")
-        )
+        members = spokes.join(both, ["doc_id", "centre"]).select("doc_id", "band")
         if members.isEmpty():
             return found.distinct()
+        limit *= 4
 
 
 def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
