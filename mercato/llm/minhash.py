@@ -10,6 +10,7 @@ full shingle sets.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +32,8 @@ BITS = 2
 LEAST_ESTIMATE = 0.5
 #: Buckets up to this size are compared pair by pair, larger ones through centres.
 SMALL_BUCKET = 8
+#: Different centres that the bands of one group of near copies draw.
+CENTRES = 4
 
 _MULTIPLIERS = mix(np.arange(1, PERMUTATIONS + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -98,10 +101,11 @@ def _candidates(sets: DataFrame) -> DataFrame:
     """Pairs (a, b) of sets that share a band and whose estimate allows the threshold.
 
     Small buckets give all their pairs.  In a large one every member meets one
-    centre, drawn anew for each band, so n near copies give n pairs, not n
+    centre, one of a few for all its bands, so n near copies give n pairs, not n
     squared.  Members unlike their centre form a bucket of their own for the
-    next round, in which four times larger buckets count as small, so that
-    every member is compared after a few rounds.
+    next round, in which four times larger buckets count as small.  What is
+    still left then shares little but a common passage, so from the third round
+    on members must also agree in a second band, whichever it is, to meet.
     """
     packed = sets.select("doc_id", "packed")
 
@@ -112,9 +116,9 @@ def _candidates(sets: DataFrame) -> DataFrame:
 
     members = sets.select("doc_id", F.explode("bands").alias("band"))
     found, limit = None, SMALL_BUCKET
-    while True:
+    for turn in count():
         centres = members.groupBy("band").agg(
-            F.count("*").alias("n"), F.min(F.struct(F.xxhash64("band", "doc_id"), "doc_id")).alias("c")
+            F.count("*").alias("n"), F.min(F.struct(F.xxhash64("doc_id", F.pmod("band", F.lit(CENTRES))), "doc_id")).alias("c")
         )
         shared = saved(
             members.join(centres.where("n > 1").select("band", "n", F.col("c.doc_id").alias("centre")), "band")
@@ -136,7 +140,11 @@ def _candidates(sets: DataFrame) -> DataFrame:
         members = spokes.join(both, ["doc_id", "centre"]).select("doc_id", "band")
         if members.isEmpty():
             return found.distinct()
-        limit *= 4
+        if turn == 1:
+            second = members.join(sets.select("doc_id", F.explode("bands").alias("second")), "doc_id")
+            members = second.where("second <> band").select("doc_id", F.xxhash64("band", "second").alias("band"))
+        else:
+            limit *= 4
 
 
 def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
