@@ -25,6 +25,8 @@ from mercato.sources.tables import table_path
 
 #: Pages of each host that its wrapper is learnt from.
 SAMPLE_PAGES = 12
+#: Share of nodes that a page must have in common with a wrapper to extend it.
+ALIKE = 0.5
 #: Wrappers up to this size in all are sent to every task; beyond it they are joined by host.
 BROADCAST_CHARS = 16_000_000
 
@@ -101,11 +103,15 @@ def main_tokens(symbols: list[str]) -> list[bool]:
     return keep
 
 
+def _keys(nodes: list) -> list[tuple]:
+    """What two nodes must have in common to be aligned."""
+    return [(n[0], n[1] if n[0] == "one" else n[1][0][1], n[3]) for n in nodes]
+
+
 def _merged(a: list, b: list) -> list:
     """Align two expressions; parts that only one of them has become optional."""
-    key = lambda nodes: [(n[0], n[1] if n[0] == "one" else n[1][0][1], n[3]) for n in nodes]
     out = []
-    for action, i, j, k, m in SequenceMatcher(None, key(a), key(b), autojunk=False).get_opcodes():
+    for action, i, j, k, m in SequenceMatcher(None, _keys(a), _keys(b), autojunk=False).get_opcodes():
         if action == "equal":
             for x, y in zip(a[i:j], b[k:m], strict=True):
                 out.append([x[0], x[1] if x[0] == "one" else _merged(x[1], y[1]), x[2] or y[2], x[3]])
@@ -152,11 +158,14 @@ def expression(symbols: list[str], main: list[bool]) -> list:
 
 
 def infer(pages: list[str]) -> list:
-    """Wrapper of some pages of one host."""
+    """Wrapper of some pages of one host; pages that share little with the others are left to the general rules."""
     wrapper: list = []
-    for stream in sorted({tuple(s for s, _ in tokens(p)) for p in pages}, key=lambda s: (len(s), s)):
+    for stream in sorted({tuple(s for s, _ in tokens(p)) for p in pages}, key=lambda s: (-len(s), s)):
         single = expression(list(stream), main_tokens(list(stream)))
-        wrapper = _merged(wrapper, single) if wrapper else single
+        if not wrapper:
+            wrapper = single
+        elif SequenceMatcher(None, _keys(wrapper), _keys(single), autojunk=False).ratio() >= ALIKE:
+            wrapper = _merged(wrapper, single)
     return wrapper
 
 
