@@ -19,10 +19,8 @@ from mercato.operators.reshape import pivot_steps
 from mercato.sources.sinks import completed_attempt, write_csv, write_once, write_parquet, write_user_shards
 
 ITEM_FEATURES = [c for c in A.ITEM_STAGE_COLUMNS if c not in ("auction_id", "watch_actioned", "bid_actioned")]
-# Boosting rounds of the pair ranker; each MLlib round is several Spark jobs.  The
-# cascade's final ranker gets more rounds: its lists are the product.
-RANKER_ROUNDS = 30
-CASCADE_RANKER_ROUNDS = 60
+# Boosting rounds of the pair ranker, the same as the item model's; each is several Spark jobs.
+RANKER_ROUNDS = 60
 
 
 def _auc(scored: DataFrame, score: str, label: str) -> float | None:
@@ -139,7 +137,7 @@ def recommend_at(spark: SparkSession, data_dir: str, out_dir: str, period: Perio
     pairs_now = write_once(lambda: _rank_frames(t, period, users, labelled=False), spark, f"{out_dir}/pairs_serve")
 
     def pair_scores() -> DataFrame:
-        model = _fit_ranker(pairs_train, CASCADE_RANKER_ROUNDS)
+        model = _fit_ranker(pairs_train, RANKER_ROUNDS)
         return M.predict_value(model, pairs_now, A.RANK_FEATURES, ["user_id", "auction_id"])
 
     scored = write_once(pair_scores, spark, f"{out_dir}/pair_scores")

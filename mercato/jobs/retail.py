@@ -50,7 +50,7 @@ def naive_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     t = inputs(spark, data_dir, "store_sales", "forecast_template")
     fc = retail.naive_forecast(t["store_sales"], t["forecast_template"])
     stored = write_parquet(fc, f"{run_dir(spark, 'naive_forecast')}/forecast")
-    write_csv(stored.coalesce(1), f"{run_dir(spark, 'naive_forecast')}/forecast_csv")
+    write_csv(stored, f"{run_dir(spark, 'naive_forecast')}/forecast_csv")
     return stored
 
 

@@ -201,7 +201,7 @@ def active_items(listings: DataFrame, watches: DataFrame, sold: DataFrame, perio
     month_ago = period.n - F.expr("INTERVAL 1 MONTH")  # keeps the time of day; clamps to month end
     created = cut_listings(listings, period)
     recent = created.where(F.col("created_at") > month_ago).select("auction_id")
-    watched = timed(watches).where((F.col("ts") > month_ago) & (F.col("ts") <= period.o)).select("auction_id")
+    watched = timed(watches).where((F.col("ts") > month_ago) & (F.col("ts") <= period.o)).select("auction_id").distinct()
     fresh = created.join(recent.unionByName(watched), "auction_id", "left_semi")
     return fresh.join(cut_sold(sold, period), "auction_id", "left_anti").select("auction_id")
 

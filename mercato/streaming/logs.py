@@ -27,7 +27,7 @@ def _is_folder(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
 
 
-def read_log_stream(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int = 1) -> DataFrame:
+def read_log_stream(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int = 1000) -> DataFrame:
     """Stream a log table (``watches``, ``bids`` or ``sold``) in file order.
 
     ``{data_dir}/{name}.parquet`` may be one file or a folder that new files
