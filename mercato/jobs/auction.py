@@ -241,15 +241,15 @@ def random_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_item_reach(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct watchers per listing.
+    """Estimated distinct watchers per listing.
 
-    Counted exactly in two aggregation steps (distinct pairs, then a count
-    per listing); both steps combine map-side, so the hot listing never
-    gathers its rows in one task.
+    One HyperLogLog sketch per listing, merged after a map-side part, so no
+    pairs are shuffled; at this precision small counts come out exact and
+    large ones within a few percent.
     """
     w = inputs(spark, data_dir, "watches")["watches"]
-    pairs = w.select("auction_id", "user_id").distinct()
-    return pairs.groupBy("auction_id").agg(F.count("user_id").cast("bigint").alias("reach"))
+    sketch = F.hll_sketch_agg("user_id", F.lit(12))
+    return w.groupBy("auction_id").agg(F.coalesce(F.hll_sketch_estimate(sketch), F.lit(0)).alias("reach"))
 
 
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

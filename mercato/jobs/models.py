@@ -49,6 +49,17 @@ def item_stage_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.select("auction_id", "score")
 
 
+def item_stage_precision_at_k(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many next-week watched listings a shortlist of k would hold, to choose the size of the shortlist."""
+    base = run_dir(spark, "item_stage_precision_at_k")
+    train, valid = _item_frames(spark, data_dir, base)
+    model = M.fit_boosted_classifier(train, valid, ITEM_FEATURES, "watch_actioned")
+    keep = ["auction_id", "watch_actioned"]
+    scored = write_parquet(M.predict_probability(model, valid, ITEM_FEATURES, M.MISSING, keep), f"{base}/scores")
+    both = scored.join(valid.select("auction_id", "watch_30d_auction_cnt"), "auction_id")
+    return metrics.precision_at_powers(both, "auction_id", "watch_actioned", "score", "watch_30d_auction_cnt")
+
+
 def item_forest_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Random forest (seed 1) predicting next-week watches of active listings."""
     base = run_dir(spark, "item_forest_classifier")

@@ -39,3 +39,11 @@ def test_demand_quantiles_within_bound(spark, sf001):
         r = got[cat]
         for p, q in ((0.5, r.q50), (0.9, r.q90), (0.99, r.q99)):
             assert within_rank_bound(vals, q, p), (cat, p)
+
+
+def test_item_reach_is_exact_when_small_and_close_when_large(spark, sf001):
+    got = {r.auction_id: r.reach for r in auction.approx_item_reach(spark, sf001).collect()}
+    exact = read_table(spark, sf001, "watches").toPandas().groupby("auction_id", dropna=False)["user_id"].nunique().to_dict()
+    assert set(got) == set(exact)
+    assert all(got[k] == n for k, n in exact.items() if n <= 10)
+    assert all(abs(got[k] - n) <= 0.1 * n for k, n in exact.items())

@@ -22,3 +22,13 @@ def test_item_scores_rank_listings_about_as_well_as_their_watches_or_better(spar
     auc = lambda column: metrics.roc_auc(both, column, "watch_actioned").first()["auc"]
     assert auc("score") >= auc("watch_30d_auction_cnt") - 0.02
     assert scores.select("score").distinct().count() > 20
+
+
+def test_precision_at_powers_of_two(spark):
+    rows = [(1, 1, 0.9, 1), (2, 0, 0.8, 5), (3, 1, 0.7, 4), (4, 1, 0.7, 0), (5, 0, 0.1, 0)]
+    df = spark.createDataFrame(rows, "auction_id bigint, hit int, score double, watches bigint")
+    found = metrics.precision_at_powers(df, "auction_id", "hit", "score", "watches").orderBy("k").collect()
+    assert [tuple(r) for r in found] == [
+        (1, 1, 1.0, 1 / 3, 0.0), (2, 1, 0.5, 1 / 3, 0.5), (4, 3, 0.75, 1.0, 0.75), (5, 3, 0.6, 1.0, 0.6),
+    ]
+    assert metrics.precision_at_powers(df.limit(0), "auction_id", "hit", "score", "watches").count() == 0
