@@ -16,6 +16,7 @@ from mercato.jobs.common import inputs, run_dir
 from mercato.operators import metrics, ranking, sampling
 from mercato.operators import encoding
 from mercato.plans import auction as A
+from mercato.plans import funnel
 from mercato.plans.auction import SUBMISSION, TRAINING, VALIDATION, Period
 from mercato.sources.sinks import write_once, write_parquet, write_user_shards
 
@@ -49,6 +50,12 @@ def auction_master(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_parquet(_master(t), f"{run_dir(spark, 'auction_master')}/master")
 
 
+def listing_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many listings of each creation week and major class get watched, bid on and sold, and how fast."""
+    t = inputs(spark, data_dir, *DIMENSIONS, *LOGS)
+    return funnel.listing_funnel(_master(t), t["watches"], t["bids"], t["sold"])
+
+
 def action_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     t = inputs(spark, data_dir, "watches", "bids")
     return A.action_labels(t["watches"], t["bids"], VALIDATION)

@@ -41,8 +41,8 @@ def day_columns(sales: DataFrame) -> list[str]:
     return [c for _, c in days]
 
 
-def distinct_series(sales: DataFrame) -> DataFrame:
-    """One row per series: the six id columns and ``cells``, its day values in day order.
+def distinct_series(sales: DataFrame, days: Sequence[str] | None = None) -> DataFrame:
+    """One row per series: the six id columns and ``cells``, its values on ``days`` (default: all) in day order.
 
     Repeated rows of a series are identical copies.  The day columns are
     packed into one array in the scan's projection, so every later operator
@@ -50,7 +50,7 @@ def distinct_series(sales: DataFrame) -> DataFrame:
     the shuffle rows compact.  Copies are dropped by numbering the rows of
     each id (``dropDuplicates`` would aggregate ``first()`` per column).
     """
-    days = day_columns(sales)
+    days = day_columns(sales) if days is None else days
     packed = sales.select(*SERIES_ID_COLUMNS, F.array(*[F.col(c) for c in days]).alias("cells"))
     # An explicit partition count: each packed row unpivots into one row per day,
     # so partitions sized by the packed bytes (what adaptive execution would
@@ -284,10 +284,9 @@ def naive_forecast(sales: DataFrame, template: DataFrame, lookback: int = 30) ->
 
     ``_evaluation`` rows, ids without a series and all-null windows get 0.
     """
-    n_hist = len(day_columns(sales))
     steps = [c for c in template.columns if re.match(r"^F\d+$", c)]
-    last = F.slice("cells", n_hist - lookback + 1, lookback)
-    means = distinct_series(sales).select("id", _non_null_mean(last).alias("_mean"))
+    last = distinct_series(sales, day_columns(sales)[-lookback:])
+    means = last.select("id", _non_null_mean(F.col("cells")).alias("_mean"))
     joined = template.select("id").join(means, "id", "left")
     value = F.when(F.col("id").endswith("_validation"), F.coalesce("_mean", F.lit(0.0))).otherwise(F.lit(0.0))
     return joined.select("id", *[value.alias(s) for s in steps])
@@ -298,11 +297,13 @@ def backtest_errors(sales: DataFrame, window_ends: Sequence[int], horizon: int =
 
     Works on the wide rows: each series contributes its squared-error sum and
     point count per window, so nothing is unpivoted or shuffled but the totals.
+    Only the days that some window needs are read.
     """
-    wide = distinct_series(sales)
+    skipped = min(window_ends) - horizon - lookback
+    wide = distinct_series(sales, day_columns(sales)[skipped : max(window_ends)])
     rows = []
     for end in window_ends:
-        first = end - horizon + 1
+        first = end - horizon + 1 - skipped
         fc = F.coalesce(_non_null_mean(F.slice("cells", first - lookback, lookback)), F.lit(0.0))
         actual = F.transform(F.slice("cells", first, horizon), lambda x: x.cast("double"))
         rows.append(F.struct(F.lit(end).alias("window_end"), fc.alias("fc"), actual.alias("actual")))

@@ -66,7 +66,11 @@ def write_once(df_builder, spark: SparkSession, path: str, partition_by: Sequenc
     """
     done = completed_attempt(spark, path)
     if done is not None:
-        return spark.read.parquet(done)
+        if not partition_by:
+            return spark.read.parquet(done)
+        # A partitioned table without rows has no files to tell its columns from.
+        schema = df_builder().schema
+        return spark.read.schema(schema).parquet(done).select(*schema.names)
     return write_parquet(df_builder(), f"{path.rstrip('/')}/attempt-{uuid.uuid4().hex}", partition_by)
 
 
@@ -84,6 +88,11 @@ def write_snapshot(df: DataFrame, path: str, stamp: _dt.datetime | None) -> Data
 
 
 def write_user_shards(df: DataFrame, path: str, shard_size: int = 5000, user_col: str = "user_id") -> DataFrame:
-    """Write rows partitioned by ``user_shard = user_id div shard_size``."""
+    """Write rows partitioned by ``user_shard = user_id div shard_size``.
+
+    Rows are range-partitioned by user first, so a task writes few shards and
+    a shard gets few files.
+    """
     sharded = df.withColumn("user_shard", F.floor(F.col(user_col) / F.lit(shard_size)).cast("bigint"))
-    return write_parquet(sharded, path, ["user_shard"])
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return write_parquet(sharded.repartitionByRange(n, "user_shard", user_col), path, ["user_shard"])

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from mercato.sources import schemas
+from mercato.sources.sinks import write_once
 from mercato.sources.tables import read_table
 
 
@@ -119,21 +120,19 @@ def run_sold_status(spark: SparkSession, data_dir: str, out_dir: str) -> DataFra
     """Merge the sale stream into the listing table keyed by ``auction_id``.
 
     Each micro-batch splits its sales into known listings (earliest sale time
-    per listing, appended to ``merges``) and unknown ones (set aside in
-    ``unknown_listings`` with a reason).  The listing table is then read with
-    the earliest merged sale time per listing.
+    per listing, in ``merges``) and unknown ones (set aside in
+    ``unknown_listings`` with a reason).  A batch has a folder of its own in
+    both, written once, so a replayed batch adds nothing.  The listing table is
+    then read with the earliest merged sale time per listing.
     """
     listings = read_table(spark, data_dir, "listings").select("auction_id", "created_at")
     keys = listings.select("auction_id")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        tagged = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        known = tagged.join(keys, "auction_id", "left_semi")
-        unknown = tagged.join(keys, "auction_id", "left_anti").withColumn("reason", F.lit("unknown listing"))
-        known.groupBy("auction_id", "batch_id").agg(F.min("ts").alias("sold_at")).write.mode("append").parquet(
-            f"{out_dir}/merges"
-        )
-        unknown.write.mode("append").parquet(f"{out_dir}/unknown_listings")
+        known = batch.join(keys, "auction_id", "left_semi").groupBy("auction_id").agg(F.min("ts").alias("sold_at"))
+        unknown = batch.join(keys, "auction_id", "left_anti").withColumn("reason", F.lit("unknown listing"))
+        write_once(lambda: known, spark, f"{out_dir}/merges/batch={batch_id}")
+        write_once(lambda: unknown, spark, f"{out_dir}/unknown_listings/batch={batch_id}")
 
     q = (
         read_log_stream(spark, data_dir, "sold").writeStream
@@ -147,7 +146,7 @@ def run_sold_status(spark: SparkSession, data_dir: str, out_dir: str) -> DataFra
 
 
 def read_sold_status(spark: SparkSession, listings: DataFrame, out_dir: str) -> DataFrame:
-    merges = spark.read.schema("auction_id bigint, batch_id bigint, sold_at timestamp_ntz").parquet(f"{out_dir}/merges")
+    merges = spark.read.schema("auction_id bigint, sold_at timestamp_ntz").parquet(f"{out_dir}/merges/batch=*/attempt-*")
     sold = merges.groupBy("auction_id").agg(F.min("sold_at").alias("sold_at"))
     return listings.join(sold, "auction_id", "left").select("auction_id", "created_at", "sold_at")
 
