@@ -21,6 +21,9 @@ from mercato.sources.sinks import completed_attempt, write_csv, write_once, writ
 ITEM_FEATURES = [c for c in A.ITEM_STAGE_COLUMNS if c not in ("auction_id", "watch_actioned", "bid_actioned")]
 # Boosting rounds of the pair ranker, the same as the item model's; each is several Spark jobs.
 RANKER_ROUNDS = 60
+# Listings with the highest item scores that every member gets as candidates in the cascade.
+SHORTLIST = 20
+CASCADE_FEATURES = [*A.RANK_FEATURES, "item_score"]
 
 
 def _auc(scored: DataFrame, score: str, label: str) -> float | None:
@@ -83,19 +86,38 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 # --------------------------------------------------------------------------- ranker
 
 
-def _rank_frames(t: dict[str, DataFrame], period: Period, users: DataFrame | None = None, labelled: bool = True) -> DataFrame:
-    cands = A.same_product_candidates(t["listings"], t["watches"], t["bids"], period, users)
-    labels = None if labelled else cands.limit(0).select(
-        "user_id", "auction_id", F.lit(0).alias("watch_actioned"), F.lit(0).alias("bid_actioned")
+def _rank_frames(t: dict[str, DataFrame], period: Period) -> DataFrame:
+    cands = A.same_product_candidates(t["listings"], t["watches"], t["bids"], period)
+    return A.rank_stage_features(cands, t["listings"], _master(t), t["watches"], t["bids"], period)
+
+
+def _member_grid(users: DataFrame, items: DataFrame) -> DataFrame:
+    """Every member with every row of ``items``, a bounded top-k that is attached as one array."""
+    packed = items.agg(F.collect_list(F.struct(*items.columns)).alias("_items"))
+    return attach_scalars(users.select("user_id"), packed).select("user_id", F.inline("_items"))
+
+
+def _cascade_pairs(
+    t: dict[str, DataFrame], master: DataFrame, period: Period, item_scores: DataFrame, users: DataFrame, labelled: bool
+) -> DataFrame:
+    """Ranking pairs of ``users``: listings of products they know and the item model's shortlist.
+
+    Each pair carries its listing's item score (null if the listing is closed).
+    """
+    known = A.same_product_candidates(t["listings"], t["watches"], t["bids"], period, users)
+    shortlist = ranking.top_pool(item_scores, "auction_id", "score", SHORTLIST).select("auction_id")
+    cands = known.select("user_id", "auction_id").unionByName(_member_grid(users, shortlist)).distinct()
+    labels = A.action_labels(t["watches"], t["bids"], period)
+    rows = A.rank_stage_features(
+        cands, t["listings"], master, t["watches"], t["bids"], period, labels if labelled else labels.where("false")
     )
-    return A.rank_stage_features(cands, t["listings"], _master(t), t["watches"], t["bids"], period, labels)
+    return rows.join(item_scores.select("auction_id", F.col("score").alias("item_score")), "auction_id", "left")
 
 
-def _fit_ranker(train_stage: DataFrame, rounds: int = RANKER_ROUNDS):
-    table = A.ranking_training_table(train_stage)
-    data = train_stage.join(table.select("user_id", "auction_id", "label", "weight"), ["user_id", "auction_id"])
+def _fit_ranker(train_stage: DataFrame, features: list[str] = A.RANK_FEATURES):
     return M.fit_boosted_regressor(
-        data, None, A.RANK_FEATURES, "label", weight="weight", step_size=0.01, max_depth=6, max_iter=rounds, seed=1
+        A.with_relevance(train_stage), None, features, "label", weight="weight", step_size=0.01, max_depth=6,
+        max_iter=RANKER_ROUNDS, seed=1,
     )
 
 
@@ -120,36 +142,60 @@ def ranker_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranked.select("user_id", "auction_id", "score", "rank")
 
 
+def ranker_ndcg_by_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the ranker helps: its mean NDCG@20 and the popularity rule's, by the size of members' history."""
+    t = inputs(spark, data_dir, *DIMENSIONS, "watches", "bids")
+    scored = ranker_scores(spark, data_dir).select("user_id", "auction_id", "score")
+    members = A.target_users(t["watches"], t["bids"], VALIDATION)
+    pool = ranking.top_pool(scored.groupBy("auction_id").agg(F.avg("score").alias("score")), "auction_id", "score", 40)
+    labels = A.action_labels(t["watches"], t["bids"], VALIDATION)
+    ndcg = lambda lists, name: metrics.ndcg_per_user(lists, labels).withColumnRenamed("ndcg", name)
+    learned = ndcg(ranking.recommend_top_k(scored, members, pool, 20), "ranker")
+    popular = ndcg(popularity_lists(t, VALIDATION, members), "popularity")
+    events = A.cut_watches(t["watches"], VALIDATION).select("user_id").union(A.cut_bids(t["bids"], VALIDATION).select("user_id"))
+    return A.by_activity(members.join(learned, "user_id").join(popular, "user_id"), events)
+
+
 # --------------------------------------------------------------------------- cascade
 
 
 def recommend_at(spark: SparkSession, data_dir: str, out_dir: str, period: Period = SUBMISSION) -> DataFrame:
     """The whole cascade, restartable: every stage is written under ``out_dir`` and reused if complete.
 
-    Stages: listing master; item-stage features and scores; ranking pairs of
-    the training week; candidate pairs of ``period`` for the target members;
-    ranker scores; the final 20-listing lists, backfilled from the 40
-    listings with the highest mean score.
+    Stages: listing master; item-stage features; item scores of the validation
+    week and of ``period``; ranking pairs of the validation week (which ends at
+    the cutoff of the submission period) and of the target members; ranker
+    scores; the final 20-listing lists, backfilled from the 40 listings with
+    the highest mean score.  Item scores choose the shortlist that every member
+    gets as candidates, and are a feature of the ranker.
     """
     t = inputs(spark, data_dir, *DIMENSIONS, *LOGS, "target_members")
-    write_once(lambda: _master(t), spark, f"{out_dir}/master")
-    items_train = write_once(lambda: _item_stage(t, TRAINING), spark, f"{out_dir}/items_train")
-    items_valid = write_once(lambda: _item_stage(t, VALIDATION), spark, f"{out_dir}/items_valid")
-    items_now = write_once(lambda: _item_stage(t, period), spark, f"{out_dir}/items_serve")
+    master = write_once(lambda: _master(t), spark, f"{out_dir}/master")
+
+    def items(name: str, week: Period) -> DataFrame:
+        stage = lambda: A.item_stage_features(t["listings"], master, t["watches"], t["bids"], t["sold"], week)
+        return write_once(stage, spark, f"{out_dir}/items_{name}")
+
+    items_train, items_valid, items_now = items("train", TRAINING), items("valid", VALIDATION), items("serve", period)
 
     def item_scores() -> DataFrame:
         model = M.fit_boosted_classifier(items_train, items_valid, ITEM_FEATURES, "watch_actioned")
-        return M.predict_probability(model, items_now, ITEM_FEATURES, M.MISSING, ["auction_id"])
-
-    write_once(item_scores, spark, f"{out_dir}/item_scores")
+        both = items_valid.withColumn("week", F.lit("valid")).unionByName(items_now.withColumn("week", F.lit("serve")))
+        return M.predict_probability(model, both, ITEM_FEATURES, M.MISSING, ["week", "auction_id"])
 
-    pairs_train = write_once(lambda: _rank_frames(t, TRAINING), spark, f"{out_dir}/pairs_train")
+    scored_items = write_once(item_scores, spark, f"{out_dir}/item_scores")
     users = t["target_members"].select("user_id")
-    pairs_now = write_once(lambda: _rank_frames(t, period, users, labelled=False), spark, f"{out_dir}/pairs_serve")
+
+    def pairs(name: str, week: Period, members: DataFrame, labelled: bool) -> DataFrame:
+        scores = scored_items.where(F.col("week") == name).drop("week")
+        return write_once(lambda: _cascade_pairs(t, master, week, scores, members, labelled), spark, f"{out_dir}/pairs_{name}")
+
+    pairs_valid = pairs("valid", VALIDATION, A.target_users(t["watches"], t["bids"], VALIDATION), True)
+    pairs_now = pairs("serve", period, users, False)
 
     def pair_scores() -> DataFrame:
-        model = _fit_ranker(pairs_train, RANKER_ROUNDS)
-        return M.predict_value(model, pairs_now, A.RANK_FEATURES, ["user_id", "auction_id"])
+        model = _fit_ranker(pairs_valid, CASCADE_FEATURES)
+        return M.predict_value(model, pairs_now, CASCADE_FEATURES, ["user_id", "auction_id"])
 
     scored = write_once(pair_scores, spark, f"{out_dir}/pair_scores")
     pool = ranking.top_pool(scored.groupBy("auction_id").agg(F.avg("score").alias("score")), "auction_id", "score", 40)
@@ -185,9 +231,9 @@ def grid_stage_features(spark: SparkSession, data_dir: str, shortlist: int = 50)
     model = M.fit_boosted_classifier(train, valid, ITEM_FEATURES, "watch_actioned")
     scores = M.predict_probability(model, valid, ITEM_FEATURES, M.MISSING, ["auction_id"])
     top = ranking.top_pool(scores, "auction_id", "score", shortlist)
-    packed = top.agg(F.collect_list(F.struct("auction_id", F.col("score").alias("item_score"))).alias("_items"))
     users = A.target_users(t["watches"], t["bids"], VALIDATION)
-    grid = attach_scalars(users, packed).select("user_id", F.inline("_items"))
+    grid = _member_grid(users, top.select("auction_id", F.col("score").alias("item_score")))
+    grid = grid.join(A.action_labels(t["watches"], t["bids"], VALIDATION), ["user_id", "auction_id"], "left")
     attrs = _master(t).select("auction_id", "product_id", "brand_id", "class_id")
     grid = grid.join(attrs, "auction_id", "left")
     w_pairs, _ = A.history_pairs(t["watches"], t["bids"], t["listings"], VALIDATION)
@@ -210,7 +256,8 @@ def grid_stage_features(spark: SparkSession, data_dir: str, shortlist: int = 50)
         "brand_share": F.coalesce(F.try_divide(F.col("user_brand_watch_cnt").cast("double"), F.col("user_watch_cnt").cast("double")), F.lit(0.0)),
         "class_share": F.coalesce(F.try_divide(F.col("user_class_watch_cnt").cast("double"), F.col("user_watch_cnt").cast("double")), F.lit(0.0)),
     })
-    out = feats.select("user_id", "auction_id", "item_score", *cnts, "brand_share", "class_share")
+    labels = [F.coalesce(c, F.lit(0)).alias(c) for c in ("watch_actioned", "bid_actioned")]
+    out = feats.select("user_id", "auction_id", *labels, "item_score", *cnts, "brand_share", "class_share")
     return write_user_shards(out, f"{base}/grid").select(*out.columns)
 
 

@@ -22,7 +22,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mercato.functions import elapsed_days, safe_ratio
@@ -303,7 +303,8 @@ def same_product_candidates(
         users = target_users(watches, bids, period)
     products = user_products(watches, bids, listings, period, users)
     pool = cut_listings(listings, period).select("auction_id", "product_id")
-    return products.join(pool, "product_id").select("user_id", "auction_id", "product_id").distinct()
+    # Distinct already: each user meets a product once, and a listing has one product.
+    return products.join(pool, "product_id").select("user_id", "auction_id", "product_id")
 
 
 def pair_time_features(watches: DataFrame, cutoff: Column) -> DataFrame:
@@ -461,16 +462,19 @@ def rank_stage_features(
     return rows.select(*RANK_STAGE_COLUMNS)
 
 
+def with_relevance(stage: DataFrame) -> DataFrame:
+    """Stage rows plus their binary ``label`` and ``weight`` = ``max(watch, 2 x bid, 1)``."""
+    return stage.withColumns({
+        "label": F.when((F.col("watch_actioned") == 1) | (F.col("bid_actioned") == 1), 1).otherwise(0),
+        "weight": F.greatest(F.col("watch_actioned"), F.col("bid_actioned") * 2, F.lit(1)).cast("int"),
+    })
+
+
 def ranking_training_table(stage: DataFrame) -> DataFrame:
-    """Binary label, weight ``max(watch, 2 x bid, 1)`` and per-user group size, ordered by user and listing."""
-    groups = stage.groupBy("user_id").agg(F.count(F.lit(1)).alias("group_size"))
-    out = stage.join(groups, "user_id").select(
-        "user_id", "auction_id",
-        F.when((F.col("watch_actioned") == 1) | (F.col("bid_actioned") == 1), 1).otherwise(0).alias("label"),
-        F.greatest(F.col("watch_actioned"), F.col("bid_actioned") * 2, F.lit(1)).cast("int").alias("weight"),
-        F.col("group_size").cast("bigint").alias("group_size"),
-    )
-    return out.orderBy("user_id", "auction_id")
+    """Label, weight and per-user group size, ordered by user and listing."""
+    size = F.count(F.lit(1)).over(Window.partitionBy("user_id"))
+    out = with_relevance(stage.select("user_id", "auction_id", "watch_actioned", "bid_actioned"))
+    return out.select("user_id", "auction_id", "label", "weight", size.alias("group_size")).orderBy("user_id", "auction_id")
 
 
 def training_candidates(candidates: DataFrame, labels: DataFrame) -> DataFrame:
@@ -505,3 +509,12 @@ def recent_watch_counts(watches: DataFrame, period: Period, days: int = 7) -> Da
     w = timed(watches).where((F.col("ts") > period.minus_days(days)) & (F.col("ts") <= period.o))
     return w.groupBy("auction_id").agg(F.count(F.lit(1)).alias("score"))
 
+
+
+def by_activity(users: DataFrame, events: DataFrame, heavy: int = 50) -> DataFrame:
+    """Users and their mean ``ranker`` and ``popularity`` NDCG by number of ``events``: none, light, heavy."""
+    sizes = events.groupBy("user_id").agg(F.count(F.lit(1)).alias("_n"))
+    activity = F.when(F.col("_n") >= heavy, "heavy").when(F.col("_n") > 0, "light").otherwise("none")
+    return users.join(sizes, "user_id", "left").groupBy(activity.alias("activity")).agg(
+        F.count(F.lit(1)).alias("n_users"), F.avg("ranker").alias("ranker_ndcg"), F.avg("popularity").alias("popularity_ndcg")
+    )

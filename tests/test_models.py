@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from mercato.jobs import models as jobs
 from mercato.operators import metrics
-from mercato.plans import models
+from mercato.plans import auction, models
 
 
 def test_boosting_goes_past_the_first_tree(spark):
@@ -32,3 +32,10 @@ def test_precision_at_powers_of_two(spark):
         (1, 1, 1.0, 1 / 3, 0.0), (2, 1, 0.5, 1 / 3, 0.5), (4, 3, 0.75, 1.0, 0.75), (5, 3, 0.6, 1.0, 0.6),
     ]
     assert metrics.precision_at_powers(df.limit(0), "auction_id", "hit", "score", "watches").count() == 0
+
+
+def test_mean_ndcg_by_activity(spark):
+    users = spark.createDataFrame([(1, 1.0, 0.0), (2, 0.5, 1.0), (3, 0.0, 0.5), (4, 0.25, 0.25)], "user_id bigint, ranker double, popularity double")
+    events = spark.createDataFrame([(1,)] * 50 + [(2,)] * 49 + [(3,)], "user_id bigint")
+    found = auction.by_activity(users, events).orderBy("activity").collect()
+    assert [tuple(r) for r in found] == [("heavy", 1, 1.0, 0.0), ("light", 2, 0.25, 0.75), ("none", 1, 0.25, 0.25)]

@@ -2,10 +2,12 @@
 
 import os
 
+from pyspark.sql import functions as F
+
 from mercato.jobs import auction, models
 from mercato.plans import auction as A
 from mercato.sources.events import ingest_events
-from mercato.sources.sinks import completed_attempt
+from mercato.sources.sinks import completed_attempt, write_once, write_user_shards
 
 
 def rows(df):
@@ -47,10 +49,29 @@ def test_recommend_restarts_from_completed_stages(spark, sf0001, scratch):
     assert all(c["count"] <= 20 for c in counts)
     assert len(per_user) == len(counts)
 
+    # With item scores turned upside down, the later stages come to other lists.
+    other = os.path.join(scratch, "other")
+    scores = spark.read.parquet(completed_attempt(spark, os.path.join(out, "item_scores")))
+    write_once(lambda: scores.withColumn("score", 1 - F.col("score")), spark, os.path.join(other, "item_scores"))
+    assert rows(models.recommend_at(spark, sf0001, other)) != rows(first)
+
+
+def test_rerun_over_a_partitioned_stage_without_rows(spark, scratch):
+    build = lambda: spark.range(0).selectExpr("id", "id AS day")
+    for _ in range(2):
+        found = write_once(build, spark, os.path.join(scratch, "stage"), ["day"])
+        assert found.columns == ["id", "day"] and found.count() == 0
 
-def test_write_once_ignores_an_unfinished_attempt(spark, scratch):
-    from mercato.sources.sinks import write_once
 
+def test_member_shards_have_few_files(spark, scratch):
+    members = spark.range(0, 40 * 5000, 50, 8).select((F.col("id") * 7919 % 200_000).alias("user_id"))
+    stored = write_user_shards(members, os.path.join(scratch, "shards"))
+    assert stored.count() == 4000
+    assert stored.select("user_shard").distinct().count() == 40
+    assert len(stored.inputFiles()) <= 40 + 8
+
+
+def test_write_once_ignores_an_unfinished_attempt(spark, scratch):
     # an attempt folder without its success marker, as a crashed write leaves it
     os.makedirs(os.path.join(scratch, "stage", "attempt-crashed"))
     df = write_once(lambda: spark.range(3), spark, os.path.join(scratch, "stage"))

@@ -1,5 +1,7 @@
 """Streams over the logs equal their batch counterparts, and a rerun in the same folder adds nothing."""
 
+import os
+
 from pyspark.sql import functions as F
 
 from mercato.sources.tables import read_table
@@ -55,3 +57,17 @@ def test_counts_resume_after_a_stop_with_new_files(spark, sf0001, scratch):
         F.count(F.lit(1)).alias("n_watches")
     )
     assert rows(got) == rows(batch)
+
+
+def test_replayed_sales_of_unknown_listings_are_stored_once(spark, sf0001, scratch):
+    log_dir, out = f"{scratch}/logs", f"{scratch}/out"
+    read_table(spark, sf0001, "listings").where("auction_id % 2 = 0").write.parquet(f"{log_dir}/listings.parquet")
+    sold = read_table(spark, sf0001, "sold")
+    sold.write.parquet(f"{log_dir}/sold.parquet")
+    logs.run_sold_status(spark, log_dir, out)
+    # a stop between the writes and the commit of the batch: the stream starts over and replays it
+    os.rename(f"{out}/_checkpoint", f"{out}/_lost")
+    logs.run_sold_status(spark, log_dir, out)
+    known = spark.read.parquet(f"{log_dir}/listings.parquet").select("auction_id")
+    unknown = spark.read.parquet(f"{out}/unknown_listings/batch=*/attempt-*")
+    assert unknown.count() == sold.join(known, "auction_id", "left_anti").count() > 0
