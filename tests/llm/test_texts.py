@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -53,7 +54,7 @@ def test_personal_data_spans_and_redaction(spark):
     assert found[1] == [
         ("email", "a.b@c.org"), ("ip", "10.0.0.1"), ("card", "4111 1111 1111 1111"), ("phone", "+49 (30) 123456-78"),
         ("iban", "DE89 3704 0044 0532 0130 00"),
-    ] or found[1][:2] == [("email", "a.b@c.org"), ("ip", "10.0.0.1")]
+    ]
     assert [found[i] for i in (2, 3, 4, 5)] == [[]] * 4
     masked = redact(rows.where("found_at = 1")).first().text
     assert "<EMAIL>" in masked and "<IBAN>" in masked and "10.0.0.1" not in masked and "300.1.1.1" in masked
@@ -123,3 +124,31 @@ def test_page_text_without_surroundings(spark):
     rows += [(7, None, None), (8, "https://h.example/y", ""), (9, "https://h.example/z", "plain <b>te</b>xt")]
     found = {r.page_id: r.text for r in extract_text(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()}
     assert found == {i: " ".join(["A & B", *[f"one {i} two"] * (i + 1)]) for i in range(5)} | {7: "", 8: "", 9: "plain text"}
+
+
+def plain_spans(text):
+    """Spans of the four base kinds by plain regular expressions and checks."""
+    digits = lambda m: re.sub("[^0-9]", "", m)
+
+    def luhn(m):
+        own = [int(c) for c in reversed(digits(m))]
+        doubled = [d if i % 2 == 0 else sum(divmod(2 * d, 10)) for i, d in enumerate(own)]
+        return 13 <= len(own) <= 19 and sum(doubled) % 10 == 0
+
+    kinds = {
+        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda m: True),
+        "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda m: all(int(p) <= 255 for p in m.split("."))),
+        "card": (r"[0-9]([\x20-]?[0-9])+", luhn),
+        "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda m: 9 <= len(digits(m)) <= 15),
+    }
+    return [
+        (kind, m.start(), m.end())
+        for kind, (pattern, valid) in kinds.items() for m in re.finditer(pattern, text or "") if valid(m.group())
+    ]
+
+
+def test_base_spans_equal_plain_regular_expressions(documents):
+    found = find_personal_data(documents.select("doc_id", "text")).collect()
+    assert sum(len(r.found) for r in found) > 50
+    for r in found:
+        assert [(s.kind, s.start, s.end) for s in r.found if s.kind != "iban"] == plain_spans(r.text), r.doc_id
