@@ -233,8 +233,8 @@ def undersample(spark: SparkSession, data_dir: str) -> DataFrame:
         F.when((F.col("watch_actioned") == 1) | (F.col("bid_actioned") == 1), 1).otherwise(0).alias("label"),
     )
     g = seeded_hash(F.col("user_id"), F.lit("_"), F.col("auction_id"), F.lit("_42"))
-    stage = stage.withColumn("_g", g)
-    out = sampling.exact_undersample(stage, "label", [F.col("_g"), F.col("user_id"), F.col("auction_id")], 10)
+    stage = write_parquet(stage.withColumn("_g", g), f"{run_dir(spark, 'undersample')}/pairs")
+    out = sampling.exact_undersample(stage, "label", "_g", ["user_id", "auction_id"], 10)
     return out.select("user_id", "auction_id", "label")
 
 

@@ -26,14 +26,15 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def completed_attempts(spark: SparkSession, path: str) -> list[str]:
+    """The finished ``attempt-*`` folders below ``path``, which may hold wildcards."""
+    hpath, fs = _fs_path(spark, f"{path.rstrip('/')}/attempt-*/_SUCCESS")
+    return sorted(str(st.getPath().getParent().toString()) for st in fs.globStatus(hpath) or [])
+
+
 def completed_attempt(spark: SparkSession, path: str) -> str | None:
     """The first finished ``attempt-*`` folder below ``path``, if any."""
-    hpath, fs = _fs_path(spark, f"{path.rstrip('/')}/attempt-*/_SUCCESS")
-    found = fs.globStatus(hpath)
-    if not found:
-        return None
-    folders = sorted(str(st.getPath().getParent().toString()) for st in found)
-    return folders[0]
+    return next(iter(completed_attempts(spark, path)), None)
 
 
 def write_parquet(
@@ -79,12 +80,9 @@ def write_csv(df: DataFrame, path: str) -> None:
     df.write.mode("errorifexists").option("header", True).csv(path)
 
 
-def write_snapshot(df: DataFrame, path: str, stamp: _dt.datetime | None) -> DataFrame:
-    """Write under a ``snapshot=YYYYmmddHHMM`` partition; ``stamp=None`` writes plainly."""
-    if stamp is None:
-        return write_parquet(df, path)
-    tagged = df.withColumn("snapshot", F.lit(stamp.strftime("%Y%m%d%H%M")))
-    return write_parquet(tagged, path, ["snapshot"])
+def write_snapshot(df: DataFrame, path: str, stamp: _dt.datetime) -> DataFrame:
+    """Write under ``snapshot=YYYYmmddHHMM``, beside the snapshots of other times."""
+    return write_parquet(df, f"{path.rstrip('/')}/snapshot={stamp:%Y%m%d%H%M}")
 
 
 def write_user_shards(df: DataFrame, path: str, shard_size: int = 5000, user_col: str = "user_id") -> DataFrame:

@@ -7,18 +7,21 @@ Aggregating jobs emit the *updated running values* of each micro-batch
 (output mode ``update``) through ``foreachBatch`` into an append-only Parquet
 table.  A replayed batch appends the same running values again, so the table
 is read back compacted: the latest value per key is its greatest, because
-counts and maxima only grow (and earliest sale times only shrink).  Nothing is
-ever overwritten or deleted, and replay after a stop cannot double count.
+counts and maxima only grow (and earliest sale times only shrink).  Each run ends
+by storing that compacted table, one row per key, under ``current``.  Nothing
+is ever overwritten or deleted, and replay after a stop cannot double count.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from mercato.sources import schemas
-from mercato.sources.sinks import write_once
+from mercato.sources.sinks import completed_attempts, write_once, write_parquet
 from mercato.sources.tables import read_table
 
 
@@ -50,6 +53,11 @@ def _append_batches(path: str):
     return sink
 
 
+def _store_current(table: DataFrame, out_dir: str) -> DataFrame:
+    """Store the table as it stands after this run, in a folder of its own."""
+    return write_parquet(table, f"{out_dir}/current/{uuid.uuid4().hex}")
+
+
 def _run(query: StreamingQuery) -> None:
     query.awaitTermination()
     if query.exception() is not None:
@@ -76,7 +84,7 @@ def run_item_daily_counts(spark: SparkSession, data_dir: str, out_dir: str) -> D
         .start()
     )
     _run(q)
-    return read_item_daily_counts(spark, out_dir)
+    return _store_current(read_item_daily_counts(spark, out_dir), out_dir)
 
 
 def read_item_daily_counts(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -103,7 +111,7 @@ def run_member_last_bid(spark: SparkSession, data_dir: str, out_dir: str) -> Dat
         .start()
     )
     _run(q)
-    return read_member_last_bid(spark, out_dir)
+    return _store_current(read_member_last_bid(spark, out_dir), out_dir)
 
 
 def read_member_last_bid(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -142,7 +150,7 @@ def run_sold_status(spark: SparkSession, data_dir: str, out_dir: str) -> DataFra
         .start()
     )
     _run(q)
-    return read_sold_status(spark, listings, out_dir)
+    return _store_current(read_sold_status(spark, listings, out_dir), out_dir)
 
 
 def read_sold_status(spark: SparkSession, listings: DataFrame, out_dir: str) -> DataFrame:
@@ -154,21 +162,40 @@ def read_sold_status(spark: SparkSession, listings: DataFrame, out_dir: str) ->
 # --------------------------------------------------------------------------- de-duplication
 
 
+WATCH_KEY = ["user_id", "auction_id", "ts"]
+
+
 def run_watch_dedup(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """Keep each distinct timed watch event once, however far apart its copies arrive.
 
-    Streaming de-duplication keeps every seen key in state (no watermark, as
-    copies may arrive arbitrarily late); the file sink commits each batch
-    exactly once through its metadata log.
+    The stream holds no state: each micro-batch drops its own copies and the
+    events that earlier batches stored.  Batches are sorted by time, so only
+    the stored row groups of the batch's time span are read.  A batch has a
+    folder of its own, written once, so a replayed batch adds nothing.
     """
-    events = read_log_stream(spark, data_dir, "watches").where(F.col("ts").isNotNull())
-    unique = events.dropDuplicates(["user_id", "auction_id", "ts"])
+    events = f"{out_dir}/events"
+    schema = schemas.WATCHES
+
+    def stored() -> DataFrame:
+        done = completed_attempts(spark, f"{events}/batch=*")
+        return spark.read.schema(schema).parquet(*done) if done else spark.createDataFrame([], schema)
+
+    def keep_new(batch: DataFrame, batch_id: int) -> None:
+        def new() -> DataFrame:
+            span = batch.agg(F.min("ts").alias("first"), F.max("ts").alias("last")).first()
+            seen = stored().where(F.col("ts").between(F.lit(span["first"]), F.lit(span["last"])))
+            fresh = batch.dropDuplicates(WATCH_KEY).join(seen, WATCH_KEY, "left_anti")
+            n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+            return fresh.repartitionByRange(n, *reversed(WATCH_KEY)).sortWithinPartitions("ts").select(*WATCH_KEY)
+
+        write_once(new, spark, f"{events}/batch={batch_id}")
+
     q = (
-        unique.writeStream.format("parquet").outputMode("append")
+        read_log_stream(spark, data_dir, "watches").where(F.col("ts").isNotNull()).writeStream
         .option("checkpointLocation", f"{out_dir}/_checkpoint")
-        .option("path", f"{out_dir}/events")
+        .foreachBatch(keep_new)
         .trigger(availableNow=True)
         .start()
     )
     _run(q)
-    return spark.read.parquet(f"{out_dir}/events").select("user_id", "auction_id", "ts")
+    return stored()
