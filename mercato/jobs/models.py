@@ -7,13 +7,14 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from mercato.functions import safe_ratio
 from mercato.jobs.auction import DIMENSIONS, LOGS, _item_stage, _master, popularity_lists
 from mercato.jobs.common import inputs, report, run_dir
 from mercato.operators import metrics, ranking
 from mercato.plans import auction as A
 from mercato.plans import models as M
 from mercato.plans import retail as R
-from mercato.plans.auction import SUBMISSION, TRAINING, VALIDATION, Period
+from mercato.plans.auction import BEFORE_TRAINING, SUBMISSION, TRAINING, VALIDATION, Period
 from mercato.operators.joins import attach_scalars
 from mercato.operators.reshape import pivot_steps
 from mercato.sources.sinks import completed_attempt, write_csv, write_once, write_parquet, write_user_shards
@@ -218,49 +219,97 @@ def recommend(spark: SparkSession, data_dir: str) -> DataFrame:
     return recommend_at(spark, data_dir, f"{run_dir(spark, 'recommend')}/stages")
 
 
+GRID_COUNTS = [
+    "user_watch_cnt", "user_auction_watch_cnt", "user_product_watch_cnt", "user_brand_watch_cnt",
+    "user_class_watch_cnt", "auction_watch_cnt", "product_watch_cnt",
+]
+GRID_FEATURES = ["item_score", "watch_30d_auction_cnt", *GRID_COUNTS, "brand_share", "class_share"]
+
+
+def _labelled_grid(t: dict[str, DataFrame], period: Period, items: DataFrame) -> DataFrame:
+    """Every member active in the label week with every listing of ``items``, a bounded shortlist.
+
+    A pair has its labels (0 without an action), the columns of ``items``, and
+    watch counts and shares up to the cutoff.
+    """
+    users = A.target_users(t["watches"], t["bids"], period)
+    grid = _member_grid(users, items)
+    grid = grid.join(A.action_labels(t["watches"], t["bids"], period), ["user_id", "auction_id"], "left")
+    attrs = _master(t).select("auction_id", "product_id", "brand_id", "class_id")
+    grid = grid.join(attrs, "auction_id", "left")
+    w_pairs, _ = A.history_pairs(t["watches"], t["bids"], t["listings"], period)
+    per_pair = w_pairs.select("user_id", "auction_id", F.col("w").alias("n")).join(attrs, "auction_id", "left")
+
+    def total(name: str, *keys: str) -> None:
+        nonlocal grid
+        known = per_pair.dropna(subset=list(keys))
+        grid = grid.join(known.groupBy(*keys).agg(F.sum("n").alias(name)), list(keys), "left")
+
+    total("user_watch_cnt", "user_id")
+    total("user_auction_watch_cnt", "user_id", "auction_id")
+    for k in ("product", "brand", "class"):
+        total(f"user_{k}_watch_cnt", "user_id", f"{k}_id")
+    total("auction_watch_cnt", "auction_id")
+    total("product_watch_cnt", "product_id")
+    grid = grid.withColumns({c: F.coalesce(F.col(c), F.lit(0)).cast("bigint") for c in GRID_COUNTS})
+    shares = [
+        F.coalesce(safe_ratio(f"user_{k}_watch_cnt", "user_watch_cnt"), F.lit(0.0)).alias(f"{k}_share") for k in ("brand", "class")
+    ]
+    labels = [F.coalesce(c, F.lit(0)).alias(c) for c in ("watch_actioned", "bid_actioned")]
+    return grid.select("user_id", "auction_id", *labels, *[c for c in items.columns if c != "auction_id"], *GRID_COUNTS, *shares)
+
+
 def grid_stage_features(spark: SparkSession, data_dir: str, shortlist: int = 50) -> DataFrame:
     """Stage two: labelled members x the item model's shortlist, with watch counts and shares.
 
-    The shortlist is the ``shortlist`` best-scored active listings (a bounded
-    top-k), attached to every member as one array and exploded; the output
-    has ``shortlist`` rows per member.  Written in member shards.
+    The shortlist is the ``shortlist`` best-scored active listings; the output
+    has that many rows per member and is written in member shards.
     """
     t = inputs(spark, data_dir, *DIMENSIONS, *LOGS)
     base = run_dir(spark, "grid_stage_features")
     train, valid = _item_frames(spark, data_dir, base)
     model = M.fit_boosted_classifier(train, valid, ITEM_FEATURES, "watch_actioned")
     scores = M.predict_probability(model, valid, ITEM_FEATURES, M.MISSING, ["auction_id"])
-    top = ranking.top_pool(scores, "auction_id", "score", shortlist)
-    users = A.target_users(t["watches"], t["bids"], VALIDATION)
-    grid = _member_grid(users, top.select("auction_id", F.col("score").alias("item_score")))
-    grid = grid.join(A.action_labels(t["watches"], t["bids"], VALIDATION), ["user_id", "auction_id"], "left")
-    attrs = _master(t).select("auction_id", "product_id", "brand_id", "class_id")
-    grid = grid.join(attrs, "auction_id", "left")
-    w_pairs, _ = A.history_pairs(t["watches"], t["bids"], t["listings"], VALIDATION)
-    per_pair = w_pairs.select("user_id", "auction_id", F.col("w").alias("n")).join(attrs, "auction_id", "left")
-    user_tot = per_pair.groupBy("user_id").agg(F.sum("n").alias("user_watch_cnt"))
-    feats = grid.join(user_tot, "user_id", "left")
-    feats = feats.join(per_pair.select("user_id", "auction_id", F.col("n").alias("user_auction_watch_cnt")), ["user_id", "auction_id"], "left")
-    for k in ("product_id", "brand_id", "class_id"):
-        name = k.replace("_id", "")
-        per_user_key = per_pair.where(F.col(k).isNotNull()).groupBy("user_id", k).agg(F.sum("n").alias(f"user_{name}_watch_cnt"))
-        feats = feats.join(per_user_key, ["user_id", k], "left")
-    per_item = per_pair.groupBy("auction_id").agg(F.sum("n").alias("auction_watch_cnt"))
-    per_product = per_pair.where(F.col("product_id").isNotNull()).groupBy("product_id").agg(F.sum("n").alias("product_watch_cnt"))
-    feats = feats.join(per_item, "auction_id", "left").join(per_product, "product_id", "left")
-    zero = F.lit(0).cast("bigint")
-    cnts = ["user_watch_cnt", "user_auction_watch_cnt", "user_product_watch_cnt", "user_brand_watch_cnt",
-            "user_class_watch_cnt", "auction_watch_cnt", "product_watch_cnt"]
-    feats = feats.withColumns({c: F.coalesce(F.col(c), zero).cast("bigint") for c in cnts})
-    feats = feats.withColumns({
-        "brand_share": F.coalesce(F.try_divide(F.col("user_brand_watch_cnt").cast("double"), F.col("user_watch_cnt").cast("double")), F.lit(0.0)),
-        "class_share": F.coalesce(F.try_divide(F.col("user_class_watch_cnt").cast("double"), F.col("user_watch_cnt").cast("double")), F.lit(0.0)),
-    })
-    labels = [F.coalesce(c, F.lit(0)).alias(c) for c in ("watch_actioned", "bid_actioned")]
-    out = feats.select("user_id", "auction_id", *labels, "item_score", *cnts, "brand_share", "class_share")
+    top = ranking.top_pool(scores, "auction_id", "score", shortlist).withColumnRenamed("score", "item_score")
+    out = _labelled_grid(t, VALIDATION, top)
     return write_user_shards(out, f"{base}/grid").select(*out.columns)
 
 
+def cascade_candidates(spark: SparkSession, data_dir: str, shortlist: int = 50, best: int = 20) -> DataFrame:
+    """Candidates for the final ranking: each member's best shortlisted listings and unsold ones of known products.
+
+    A model trained on the labelled grid of the week before ranks the grid.
+    That week's item scores come from a model of one more week before, so in
+    both grids no score has seen the labels of its own week.
+    """
+    t = inputs(spark, data_dir, *DIMENSIONS, *LOGS)
+    base = run_dir(spark, "cascade_candidates")
+    train, valid = _item_frames(spark, data_dir, base)
+    before = write_once(lambda: _item_stage(t, BEFORE_TRAINING), spark, f"{base}/items_before")
+
+    def grid(name: str, period: Period, model, items: DataFrame) -> DataFrame:
+        keep = ["auction_id", "watch_30d_auction_cnt"]
+        scores = M.predict_probability(model, items, ITEM_FEATURES, M.MISSING, keep).withColumnRenamed("score", "item_score")
+        top = ranking.top_pool(scores, "auction_id", "item_score", shortlist)
+        return write_parquet(_labelled_grid(t, period, top), f"{base}/grid_{name}")
+
+    past = grid("train", TRAINING, M.fit_boosted_classifier(before, None, ITEM_FEATURES, "watch_actioned"), train)
+    now = grid("valid", VALIDATION, M.fit_boosted_classifier(train, valid, ITEM_FEATURES, "watch_actioned"), valid)
+    ranker = M.fit_boosted_classifier(past, None, GRID_FEATURES, "watch_actioned", step_size=0.1, max_depth=5, max_iter=30)
+    scored = M.predict_probability(ranker, now, GRID_FEATURES, M.MISSING, ["user_id", "auction_id", "watch_30d_auction_cnt"])
+    order = [F.col("score").desc(), F.col("watch_30d_auction_cnt").desc(), F.col("auction_id").asc()]
+    ranked = write_parquet(ranking.rank_within(scored, "user_id", order, best), f"{base}/grid_ranked")
+
+    labels = A.action_labels(t["watches"], t["bids"], VALIDATION)
+    known = A.same_product_candidates(t["listings"], t["watches"], t["bids"], VALIDATION)
+    out = write_parquet(A.cascade_candidates(ranked, known, t["sold"], labels, VALIDATION), f"{base}/candidates")
+    watched = labels.where("watch_actioned = 1")
+    popular = ranking.top_pool(valid, "auction_id", "watch_30d_auction_cnt", best)
+    report("cascade_candidates", watched_in_grid=out.where("from_grid = 1 AND watch_actioned = 1").count(),
+           watched_in_popular=watched.join(F.broadcast(popular.select("auction_id")), "auction_id", "left_semi").count())
+    return out
+
+
 # --------------------------------------------------------------------------- retail forecaster
 
 TRAIN_END = "2021-09-30"

@@ -57,6 +57,7 @@ class Period:
         return self.oldest[:10].replace("-", "")
 
 
+BEFORE_TRAINING = Period("2023-12-04 00:00:00", "2023-12-11 00:00:00")
 TRAINING = Period("2023-12-11 00:00:00", "2023-12-18 00:00:00")
 VALIDATION = Period("2023-12-18 00:00:00", "2023-12-25 00:00:00")
 SUBMISSION = Period("2023-12-25 00:00:00", "2024-01-01 00:00:00")
@@ -392,11 +393,10 @@ def rank_stage_features(
     period's ``action_labels``.
 
     History is first reduced to one row per (user, listing) with both watch
-    and bid counts.  Everything attached to the candidates is then gathered
-    into one table per join key -- (user, listing), listing, brand, class,
-    product, (user, brand), (user, class), (user, product) and user -- so the
-    candidate table, the largest input here, is shuffled once per key rather
-    than once per feature.
+    and bid counts.  What depends on the listing alone, totals of its brand,
+    class and product included, is gathered per listing first.  The candidate
+    table, the largest input here, is then joined once per key: (user,
+    listing), listing, (user, brand), (user, class), (user, product) and user.
     """
     if labels is None:
         labels = action_labels(watches, bids, period)
@@ -416,8 +416,7 @@ def rank_stage_features(
     )
     created = attrs.where(F.col("created_at") < period.n)
 
-    rows = candidates.select("user_id", "auction_id").join(per_pair, ["user_id", "auction_id"], "left")
-    rows = rows.join(per_item, "auction_id", "left")
+    by_users = {}
     for k in ("brand", "class", "product"):
         col = RANK_KEYS[k]
         src = keyed.where(F.col(col).isNotNull())
@@ -425,10 +424,14 @@ def rank_stage_features(
         if k in ("brand", "class"):
             means = created.where(F.col(col).isNotNull()).groupBy(col).agg(F.avg("ref_price").alias(f"_{k}_mean"))
             glob = glob.join(means, col, "full")
-        by_user = src.groupBy("user_id", col).agg(
+        per_item = per_item.join(glob, col, "left")
+        by_users[col] = src.groupBy("user_id", col).agg(
             F.sum("w").alias(f"watch_user_{k}_cnt"), F.sum("b").alias(f"bid_user_{k}_cnt")
         )
-        rows = rows.join(glob, col, "left").join(by_user, ["user_id", col], "left")
+    rows = candidates.select("user_id", "auction_id").join(per_pair, ["user_id", "auction_id"], "left")
+    rows = rows.join(per_item, "auction_id", "left")
+    for col, by_user in by_users.items():
+        rows = rows.join(by_user, ["user_id", col], "left")
 
     prof = user_watch_profile(w_pairs, listings, period.o)
     rows = rows.join(prof.select(
@@ -489,6 +492,26 @@ def training_candidates(candidates: DataFrame, labels: DataFrame) -> DataFrame:
     )
 
 
+def cascade_candidates(
+    ranked: DataFrame, known: DataFrame, sold: DataFrame, labels: DataFrame, period: Period
+) -> DataFrame:
+    """Pairs for the final ranking, from two sources, once each and with labels.
+
+    ``ranked`` holds each member's best pairs of the shortlist grid, ``known``
+    the listings of products a member knows; of the latter, listings sold
+    before the cutoff are left out.
+    """
+    unsold = known.join(cut_sold(sold, period), "auction_id", "left_anti")
+    source = lambda df, grid, products: df.select(
+        "user_id", "auction_id", F.lit(grid).alias("from_grid"), F.lit(products).alias("from_products")
+    )
+    pairs = source(ranked, 1, 0).unionByName(source(unsold, 0, 1)).groupBy("user_id", "auction_id").agg(
+        F.max("from_grid").alias("from_grid"), F.max("from_products").alias("from_products")
+    )
+    actions = [F.coalesce(c, F.lit(0)).alias(c) for c in ("watch_actioned", "bid_actioned")]
+    return pairs.join(labels, ["user_id", "auction_id"], "left").select(*pairs.columns, *actions)
+
+
 def submission_candidates(
     listings: DataFrame, watches: DataFrame, bids: DataFrame, target: DataFrame, period: Period
 ) -> DataFrame:

@@ -39,3 +39,15 @@ def test_mean_ndcg_by_activity(spark):
     events = spark.createDataFrame([(1,)] * 50 + [(2,)] * 49 + [(3,)], "user_id bigint")
     found = auction.by_activity(users, events).orderBy("activity").collect()
     assert [tuple(r) for r in found] == [("heavy", 1, 1.0, 0.0), ("light", 2, 0.25, 0.75), ("none", 1, 0.25, 0.25)]
+
+
+def test_ranked_grid_finds_watched_pairs_about_as_often_as_popular_listings_or_better(spark, sf001, scratch):
+    out = jobs.cascade_candidates(spark, sf001)
+    assert out.count() == out.select("user_id", "auction_id").distinct().count()
+    assert out.where("from_grid = 1").groupBy("user_id").count().where("count <> 20").isEmpty()
+    _, valid = jobs._item_frames(spark, sf001, scratch)
+    popular = valid.orderBy(F.col("watch_30d_auction_cnt").desc(), "auction_id").limit(20).select("auction_id")
+    watched = jobs.inputs(spark, sf001, "watches", "bids")
+    watched = auction.action_labels(watched["watches"], watched["bids"], auction.VALIDATION).where("watch_actioned = 1")
+    found = out.where("from_grid = 1 AND watch_actioned = 1").count()
+    assert found >= 0.9 * watched.join(popular, "auction_id", "left_semi").count() > 0
