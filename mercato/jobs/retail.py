@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mercato.jobs.common import inputs, run_dir
-from mercato.operators.joins import validated_join
-from mercato.plans import explore, retail
+from mercato.jobs.common import inputs, report, run_dir
+from mercato.operators.joins import broadcast_checked, validated_join
+from mercato.plans import demand_ranges, explore, retail
 from mercato.sources.sinks import write_csv, write_parquet
 
 RETAIL = ("store_sales", "calendar", "item_prices", "forecast_template")
@@ -69,6 +69,32 @@ def retail_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return retail.backtest_errors(sales, ends)
 
 
+def demand_quantile_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Range of daily demand per series for stock planning: the last 28 days as a hold-out, and the 28 days to come."""
+    t = inputs(spark, data_dir, "store_sales", "calendar")
+    days = retail.day_columns(t["store_sales"])
+    recent = days[-demand_ranges.DAYS_READ :]
+    packed = retail.distinct_series(t["store_sales"], recent).select("id", "cells")
+    series = write_parquet(packed, f"{run_dir(spark, 'demand_quantile_forecast')}/series")
+    dates = broadcast_checked(retail.calendar_days(t["calendar"]).select("day_num", "date"))
+
+    def by_day(forecast: DataFrame, part: str, last_known: int) -> DataFrame:
+        ahead = F.sequence(F.lit(last_known + 1), F.lit(last_known + retail.HORIZON))
+        values = [F.col("quantiles")[i].alias(q) for i, q in enumerate(demand_ranges.QUANTILES)]
+        rows = forecast.select("id", F.explode(ahead).alias("day_num"), F.lit(part).alias("part"), *values)
+        return rows.join(dates, "day_num").select("id", "date", "part", *demand_ranges.QUANTILES)
+
+    held = demand_ranges.demand_ranges(series, len(recent) - retail.HORIZON)
+    actual = series.select("id", F.slice("cells", -retail.HORIZON, retail.HORIZON).alias("actual"))
+    loss = held.join(actual, "id").agg(
+        F.sum(demand_ranges.quantile_loss("quantiles", "actual")).alias("loss"), F.sum(F.size(F.array_compact("actual"))).alias("n")
+    ).first()
+    if loss["n"]:
+        report("demand_quantile_forecast", holdout_loss=loss["loss"] / loss["n"] / len(demand_ranges.QUANTILES))
+    ahead = demand_ranges.demand_ranges(series, len(recent))
+    return by_day(held, "holdout", len(days) - retail.HORIZON).unionByName(by_day(ahead, "horizon", len(days)))
+
+
 def series_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     t = inputs(spark, data_dir, "store_sales", "calendar")
     return explore.series_history(t["store_sales"], t["calendar"])
