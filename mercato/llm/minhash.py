@@ -4,12 +4,13 @@ Every distinct set of word shingles gets ``PERMUTATIONS`` minima.  Bands of
 whole minima propose pairs; the low ``BITS`` bits of all minima, packed into a
 few words, estimate their similarity by counting equal groups of bits, less
 those that agree by chance; what may reach the threshold is confirmed on the
-full shingle sets.
+full shingle sets.  Large buckets are compared through centres; what lies near a
+centre without a link to it is then compared with all that surrounds the centre.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import count
 
 import numpy as np
@@ -34,6 +35,13 @@ LEAST_ESTIMATE = 0.5
 SMALL_BUCKET = 8
 #: Different centres that the bands of one group of near copies draw.
 CENTRES = 4
+#: Least estimate with a centre of what may link to a set that has half in common with it: a
+#: quarter, as distances add up, less one standard error.
+LEAST_REACH = 0.2
+#: Shingles on each side of a block in which sets are compared all with all; a set counts as SET_COST more.
+BLOCK_SHINGLES, SET_COST = 2_000_000, 1000
+#: Shingles whose occurrences in a block are counted at once.
+COLUMNS = 4096
 
 _MULTIPLIERS = mix(np.arange(1, PERMUTATIONS + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -97,8 +105,8 @@ def estimate(a: str, b: str) -> F.Column:
     return (1 - differing / PERMUTATIONS - chance) / (1 - chance)
 
 
-def _candidates(sets: DataFrame) -> DataFrame:
-    """Pairs (a, b) of sets that share a band and whose estimate allows the threshold.
+def _candidates(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Pairs (a, b) of sets that share a band and whose estimate allows the threshold; surroundings of centres.
 
     Small buckets give all their pairs.  In a large one every member meets one
     centre, one of a few for all its bands, so n near copies give n pairs, not n
@@ -106,6 +114,10 @@ def _candidates(sets: DataFrame) -> DataFrame:
     next round, in which four times larger buckets count as small.  What is
     still left then shares little but a common passage, so from the third round
     on members must also agree in a second band, whichever it is, to meet.
+
+    Two members that both resemble their centre do not meet here.  The second
+    table, (centre, doc_id, estimate), has all members within reach of a centre,
+    for ``_around_centres`` to link those that the centre does not join.
     """
     packed = sets.select("doc_id", "packed")
 
@@ -115,7 +127,7 @@ def _candidates(sets: DataFrame) -> DataFrame:
         return pairs.join(left, "a").join(right, "b").withColumn("estimate", estimate("pa", "pb")).drop("pa", "pb")
 
     members = sets.select("doc_id", F.explode("bands").alias("band"))
-    found, limit = None, SMALL_BUCKET
+    found, around, limit = None, None, SMALL_BUCKET
     for turn in count():
         centres = members.groupBy("band").agg(
             F.count("*").alias("n"), F.min(F.struct(F.xxhash64("doc_id", F.pmod("band", F.lit(CENTRES))), "doc_id")).alias("c")
@@ -135,11 +147,18 @@ def _candidates(sets: DataFrame) -> DataFrame:
         )
         links = tested.where(F.col("estimate") >= LEAST_ESTIMATE)
         found = links if found is None else found.unionByName(links)
-        unlike = tested.where(F.col("estimate") < LEAST_ESTIMATE)
-        both = unlike.select(F.col("a").alias("doc_id"), F.col("b").alias("centre")).union(unlike.select("b", "a"))
-        members = spokes.join(both, ["doc_id", "centre"]).select("doc_id", "band")
+        both = tested.select(F.col("a").alias("doc_id"), F.col("b").alias("centre"), "estimate").union(
+            tested.select("b", "a", "estimate")
+        )
+        met = (
+            spokes.select("centre", "doc_id").distinct().join(both, ["centre", "doc_id"])
+            .where(F.col("estimate") >= LEAST_REACH)
+        )
+        around = met if around is None else around.unionByName(met)
+        unlike = both.where(F.col("estimate") < LEAST_ESTIMATE).drop("estimate")
+        members = spokes.join(unlike, ["doc_id", "centre"]).select("doc_id", "band")
         if members.isEmpty():
-            return found.distinct()
+            return found.distinct(), around.distinct()
         if turn == 1:
             second = members.join(sets.select("doc_id", F.explode("bands").alias("second")), "doc_id")
             members = second.where("second <> band").select("doc_id", F.xxhash64("band", "second").alias("band"))
@@ -166,6 +185,80 @@ def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
+def _join_components(key: tuple, table: pa.Table) -> pa.Table:
+    """Pairs of components that links between the left and the right sets of a block join."""
+    ids, component = np.asarray(table["doc_id"]), np.asarray(table["component"])
+    hashes, sizes = [], []
+    for block in blocks(table["text"]):
+        sets, offsets = shingle_sets(words(block), SHINGLE_WORDS)
+        hashes.append(sets)
+        sizes.append(np.diff(offsets))
+    found, size = np.concatenate(hashes), np.concatenate(sizes)
+    order = np.argsort(found, kind="stable")
+    owner = np.repeat(np.arange(len(ids)), size)[order]
+    new = np.diff(found[order], prepend=~found[order[:1]]) != 0
+    starts = np.flatnonzero(new)
+    # Shingles of one document only are in no intersection.
+    shared = np.minimum.reduceat(ids[owner], starts) < np.maximum.reduceat(ids[owner], starts)
+    use = shared[np.cumsum(new) - 1]
+    owner, column = owner[use], (np.cumsum(shared) - 1)[np.cumsum(new) - 1][use]
+    left = np.asarray(table["is_left"])
+    common = np.zeros((left.sum(), (~left).sum()), np.float32)
+    for low in range(0, int(shared.sum()), COLUMNS):
+        part = slice(*np.searchsorted(column, [low, low + COLUMNS]))
+        holds = np.zeros((len(ids), COLUMNS), np.float32)
+        holds[owner[part], column[part] - low] = 1
+        common += holds[left] @ holds[~left].T
+    union = size[left][:, None] + size[~left][None, :] - common
+    near = 100 * common >= SIMILARITY_PERCENT * union
+    # Linked sets take the smallest component among them until nothing changes.
+    label, none = component.copy(), np.iinfo(np.int64).max
+    while True:
+        before = label.copy()
+        label[left] = np.minimum(label[left], np.where(near, label[~left], none).min(axis=1, initial=none))
+        label[~left] = np.minimum(label[~left], np.where(near.T, label[left], none).min(axis=1, initial=none))
+        if (label == before).all():
+            break
+    moved = label != component
+    return pa.table({"a": component[moved], "b": label[moved]})
+
+
+def _around_centres(around: DataFrame, joined: DataFrame, sets: DataFrame, texts_of: Callable) -> DataFrame:
+    """Links between components that candidates through centres leave out, as pairs (a, b) of component ids.
+
+    A set that resembles a centre but is not in its component is compared with
+    every set within the centre's reach, on the full shingle sets and in blocks.
+    """
+    component = joined.select(F.col("id").alias("doc_id"), "component_id")
+    centre = joined.select(F.col("id").alias("centre"), F.col("component_id").alias("centre_component"))
+    members = saved(
+        around.join(component, "doc_id", "left").join(centre, "centre", "left")
+        .join(sets.select("doc_id", "n_shingles"), "doc_id")
+        .select(
+            "centre", "doc_id", F.coalesce("component_id", "doc_id").alias("component"),
+            (F.col("n_shingles") + SET_COST).alias("cost"),
+            ((F.col("estimate") >= LEAST_ESTIMATE)
+             & (F.coalesce("component_id", "doc_id") != F.coalesce("centre_component", "centre"))).alias("apart"),
+        )
+    )
+    parts = lambda cost: F.ceil(F.sum(cost) / BLOCK_SHINGLES).cast("int")
+    unsettled = members.groupBy("centre").agg(
+        parts(F.when(F.col("apart"), F.col("cost"))).alias("lefts"), parts("cost").alias("rights")
+    ).where("lefts > 0")
+    members = saved(members.join(unsettled, "centre"))
+    own = lambda n: F.pmod(F.xxhash64("doc_id"), n).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    side = lambda rows, is_left, i, j: rows.select(
+        "centre", "doc_id", "component", F.lit(is_left).alias("is_left"), i.alias("i"), j.alias("j")
+    )
+    return saved(
+        side(members.where("apart"), True, own("lefts"), every("rights"))
+        .union(side(members, False, every("lefts"), own("rights")))
+        .join(texts_of(members.select("doc_id").distinct()), "doc_id")
+        .groupBy("centre", "i", "j").applyInArrow(_join_components, "a bigint, b bigint").distinct()
+    )
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """``(doc_id, n_shingles, component_id, kept)`` for every id in ``docs(doc_id, text)``.
 
@@ -184,12 +277,14 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     sets = signed.join(
         classes.select(F.col("first_id").alias("doc_id"), "set_hash"), ["doc_id", "set_hash"]
     ).dropDuplicates(["doc_id"])
-    candidates = saved(_candidates(sets.select("doc_id", "packed", "bands")))
+    candidates, around = map(saved, _candidates(sets.select("doc_id", "packed", "bands")))
 
-    wanted = candidates.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = saved(
-        docs.select("doc_id", "text").join(wanted, "doc_id").groupBy("doc_id").agg(F.min("text").alias("text"))
-    )
+    def texts_of(wanted: DataFrame) -> DataFrame:
+        return saved(
+            docs.select("doc_id", "text").join(wanted, "doc_id").groupBy("doc_id").agg(F.min("text").alias("text"))
+        )
+
+    texts = texts_of(candidates.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
 
     def confirmed(pairs: DataFrame) -> DataFrame:
         return saved(
@@ -210,6 +305,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         .join(best, ["a", "b"], "left_anti")
     )
     joined = components(links.union(confirmed(rest)))
+    more = _around_centres(around, joined, sets, texts_of)
+    if not more.isEmpty():
+        joined = components(joined.select("id", "component_id").toDF("a", "b").union(more))
     groups = classes.join(joined, F.col("first_id") == F.col("id"), "left").select(
         "set_hash", "n_shingles", F.coalesce("component_id", "first_id").alias("component_id")
     )

@@ -63,6 +63,24 @@ def test_near_duplicate_texts_match_brute_force(spark):
     assert near_duplicates(frame.limit(0)).count() == 0
 
 
+def test_large_group_of_edited_copies_matches_brute_force(spark):
+    rng = random.Random(3)
+    words = [f"w{i}" for i in range(3000)]
+    base = rng.choices(words, k=204)
+    sets, rows = {}, []
+    for i in range(400):
+        copy = list(base)
+        for place in rng.sample(range(204), rng.randint(2, 6)):
+            copy[place] = rng.choice(words)
+        rows.append((i, " ".join(copy)))
+        sets[i] = shingles(rows[-1][1])
+    linked = [(a, b) for a in sets for b in range(a) if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])]
+    expected = groups(sets, linked)
+    assert 10 < len(set(expected.values())) < 300
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert {r.doc_id: r.component_id for r in found} == expected
+
+
 def test_near_duplicate_vectors_match_brute_force(spark):
     rng = random.Random(2)
     rows = []
