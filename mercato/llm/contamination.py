@@ -1,9 +1,9 @@
 """Benchmark items inside training documents, also edited ones.
 
-From every stretch of a benchmark item its rarest word n-gram in the corpus is
-a seed.  A document that holds a seed is aligned with the item around it by
-Smith-Waterman over words, and the alignment's score tells how much of the item
-the document repeats.
+Every word n-gram of a benchmark item is a seed, so any that edits left intact
+finds the copy.  A document that holds a seed is aligned with the item around it
+by Smith-Waterman over words, and the alignment's score tells how much of the
+item the document repeats.
 """
 
 from __future__ import annotations
@@ -20,9 +20,8 @@ from mercato.llm.lookup import HashIndex
 from mercato.llm.words import blocks, ngram_hashes, words
 from mercato.sources.tables import table_path
 
-#: Words of a seed, and consecutive n-grams of an item of which the rarest is one.
+#: Words of a seed.
 SEED_WORDS = 3
-STRETCH = 4
 #: Alignment score over that of a perfect copy from which a document counts as contaminated.
 SIMILARITY = 0.75
 MATCH, MISMATCH, GAP = 2, -1, -1
@@ -36,7 +35,7 @@ CELLS = 1 << 20
 
 @dataclass
 class Items:
-    """Benchmark items as word hashes, with the places of their n-grams in an index."""
+    """Benchmark items as word hashes, with the places of their n-grams in the order of an index."""
 
     ids: np.ndarray
     first: np.ndarray
@@ -46,17 +45,6 @@ class Items:
     position: np.ndarray
     gram: np.ndarray
 
-    def seeds(self, frequency: np.ndarray) -> Items:
-        """Keep the rarest n-gram of every stretch."""
-        stretch = self.owner * (1 << 32) + self.position // STRETCH
-        order = np.lexsort((self.position, frequency[self.gram], stretch))
-        keep = np.sort(order[np.flatnonzero(np.diff(stretch[order], prepend=-1))])
-        grams = HashIndex(self.grams.keys[self.gram[keep]])
-        gram = grams.find(self.grams.keys[self.gram[keep]])
-        order = np.argsort(gram, kind="stable")
-        keep = keep[order]
-        return Items(self.ids, self.first, self.hashes, grams, self.owner[keep], self.position[keep], gram[order])
-
 
 def _items(table: pa.Table) -> Items:
     block = next(blocks(table["text"], 1 << 62))
@@ -67,20 +55,10 @@ def _items(table: pa.Table) -> Items:
     whole = np.flatnonzero((found.counts[owner] - position >= SEED_WORDS) & (found.counts[owner] >= LEAST_WORDS))
     grams = HashIndex(all_grams[whole])
     ids = np.asarray(table["item_id"].combine_chunks())
-    return Items(ids, found.first, found.hashes, grams, owner[whole], position[whole], grams.find(all_grams[whole]))
-
-
-def _count_grams(grams: HashIndex) -> Callable:
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(len(grams.keys), np.int64)
-        for batch in batches:
-            for block in blocks(batch.column("text")):
-                place = grams.find(ngram_hashes(words(block).hashes, SEED_WORDS))
-                counts += np.bincount(place[place >= 0], minlength=len(counts))
-        seen = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(counts[seen])], ["gram", "uses"])
-
-    return run
+    gram = grams.find(all_grams[whole])
+    order = np.argsort(gram, kind="stable")
+    whole = whole[order]
+    return Items(ids, found.first, found.hashes, grams, owner[whole], position[whole], gram[order])
 
 
 def align(items: np.ndarray, passages: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -174,13 +152,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         table = benchmark.where(F.pmod(F.xxhash64("item_id"), F.lit(passes)) == number).toArrow()
         if not table.num_rows:
             continue
-        items = _items(table)
-        counts = docs.mapInArrow(_count_grams(items.grams), "gram bigint, uses bigint")
-        uses = counts.groupBy("gram").agg(F.sum("uses").alias("uses")).toArrow()
-        frequency = np.zeros(len(items.grams.keys), np.int64)
-        if uses.num_rows:
-            frequency[np.asarray(uses["gram"].combine_chunks())] = np.asarray(uses["uses"].combine_chunks())
-        found = found.unionByName(docs.mapInArrow(_matches(items.seeds(frequency)), schema))
+        found = found.unionByName(docs.mapInArrow(_matches(_items(table)), schema))
     best = F.max(F.struct("similarity", -F.col("last_word"))).alias("best")
     return found.groupBy("doc_id", "item_id").agg(best).select(
         "doc_id", "item_id", "best.similarity", (-F.col("best.col2")).alias("last_word")

@@ -75,6 +75,17 @@ def test_benchmark_copies_are_found_also_when_edited(spark):
     assert contaminated(frame, benchmark.limit(0)).count() == 0
 
 
+def test_benchmark_copies_with_edits_all_over_are_found(spark):
+    item = [f"t{i}" for i in range(38)]
+    edited = [f"new{i}" if i % 6 == 5 else w for i, w in enumerate(item)]
+    benchmark = spark.createDataFrame([(9, " ".join(item))], "item_id bigint, text string")
+    rows = [(1, " ".join(["before", *edited, "after"])), (2, " ".join(item)), (3, " ".join(item[:20]))]
+    for docs in (rows[:1], rows):
+        found = contaminated(spark.createDataFrame(docs, "doc_id bigint, text string"), benchmark).collect()
+        similarity = {r.doc_id: r.similarity for r in found}
+        assert similarity == {i: s for i, s in ((1, pytest.approx(58 / 76)), (2, 1)) if i <= len(docs)}
+
+
 def test_packing_keeps_all_words_and_constraints(spark):
     rng = random.Random(6)
     rows = [(i, " ".join(["w"] * rng.randint(1, 900)) + f" {i % 50}", f"s{i % 3}") for i in range(400)]
