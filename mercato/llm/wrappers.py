@@ -47,6 +47,9 @@ ASIDE_WORDS = set(
     "menu nav navbar navigation newsletter notice popup promo related replies share sidebar social sponsor sponsored "
     "subscribe widget complementary contentinfo".split()
 )
+#: Elements that hold the main text whatever their class says, and class words that tell what else a page has.
+PAGE = set("html body main article".split())
+_BESIDE = re.compile(r"(?<![\w-])(?:has|with|no|without)[-_][\w-]*")
 
 
 def tokens(page: str) -> list[tuple[str, str]]:
@@ -69,9 +72,34 @@ def tokens(page: str) -> list[tuple[str, str]]:
     return out
 
 
-def _is_aside(symbol: str) -> bool:
+def _is_aside(symbol: str, around: bool) -> bool:
+    """Whether an element holds no main text; one ``around`` the article is not judged by its class words."""
     name, _, words = symbol.partition(" ")
-    return name in ASIDE or not ASIDE_WORDS.isdisjoint(re.split(r"[^a-z]+", words))
+    if name in ASIDE or name in PAGE or around:
+        return name in ASIDE
+    return not ASIDE_WORDS.isdisjoint(re.split(r"[^a-z]+", _BESIDE.sub("", words)))
+
+
+def _around(names: list[str], root: str | None) -> set[int]:
+    """Opening tags around the first ``root`` element and around the one with the most texts.
+
+    Others may be teasers or comments, which the class of their surroundings tells.
+    """
+    opened: list[tuple[str, int]] = []
+    found: list[tuple[list[int], set[int]]] = []
+    for at, name in enumerate(names):
+        if name == TEXT:
+            if any(n == root for n, _ in opened):
+                found[-1][0].append(at)
+        elif name.startswith("/"):
+            if any(n == name[1:] for n, _ in opened):
+                while opened.pop()[0] != name[1:]:
+                    pass
+        elif name not in VOID:
+            if name == root and all(n != root for n, _ in opened):
+                found.append(([], {i for _, i in opened}))
+            opened.append((name, at))
+    return found[0][1] | max(found, key=lambda f: len(f[0]))[1] if found else set()
 
 
 def main_tokens(symbols: list[str]) -> list[bool]:
@@ -79,13 +107,15 @@ def main_tokens(symbols: list[str]) -> list[bool]:
 
     That is the inside of ``article`` elements, else of ``main``, else of the
     body, without elements that serve as menus, notices, adverts and the like.
+    Class words never hide the page, the article or what surrounds it.
     """
     names = [s.partition(" ")[0] for s in symbols]
     root = next((n for n in ("article", "main", "body") if n in names), None)
+    around = _around(names, root)
     open_names: list[str] = []
     hidden: list[int] = []
     inside, keep = int(root is None), []
-    for symbol, name in zip(symbols, names, strict=True):
+    for at, (symbol, name) in enumerate(zip(symbols, names, strict=True)):
         if name.startswith("/"):
             if name[1:] in open_names:
                 while open_names.pop() != name[1:]:
@@ -97,7 +127,7 @@ def main_tokens(symbols: list[str]) -> list[bool]:
         elif name != TEXT and name not in VOID:
             open_names.append(name)
             inside += name == root
-            if _is_aside(symbol):
+            if _is_aside(symbol, at in around):
                 hidden.append(len(open_names))
         keep.append(bool(inside) and not hidden)
     return keep

@@ -13,7 +13,7 @@ from mercato.llm.language import fit, held_out, identify, vocabulary
 from mercato.llm.packing import CAPACITY, pack_documents
 from mercato.llm.pii import find_personal_data, redact
 from mercato.llm.sharding import assign, shard_records
-from mercato.llm.wrappers import extract_text
+from mercato.llm.wrappers import extract_text, main_tokens, tokens
 
 
 @pytest.fixture(scope="module")
@@ -137,6 +137,22 @@ def test_page_text_without_surroundings(spark):
     assert found == {i: " ".join(["A & B", *[f"one {i} two"] * (i + 1)]) for i in range(5)} | {7: "", 8: "", 9: "plain text"}
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<body class='has-sidebar'><article>{}</article></body>",
+        "<body><div class='content with-sidebar'><article>{}</article></div></body>",
+        "<body><div class='content with-sidebar'>{}</div></body>",
+        "<body><div class='sidebar-left'><main class='social'>{}</main></div></body>",
+        "<body><article class='post comments-open'>{}</article><div id='comments'><article>No</article></div></body>",
+    ],
+)
+def test_class_words_do_not_hide_the_article(page):
+    found = tokens(page.format("<p>One</p><div class='share'>No</div><p>two</p>"))
+    main = main_tokens([s for s, _ in found])
+    assert [t for (s, t), inside in zip(found, main, strict=True) if s == "#" and inside] == ["One", "two"]
+
+
 def plain_spans(text):
     """Spans of the four base kinds by plain regular expressions and checks."""
     digits = lambda m: re.sub("[^0-9]", "", m)
