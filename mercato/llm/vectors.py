@@ -8,7 +8,8 @@ groups; the links inside a group are then counted block by block.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -19,10 +20,11 @@ from mercato.llm.graph import components, saved
 from mercato.sources.tables import table_path
 
 COSINE = 0.93
-#: A pair at the threshold differs in 12 % of hash bits; 24 orders with 48 neighbours each way find it in
-#: all but a few of a million cases while a label holds up to 20,000 distinct groups.
-PASSES = 24
+#: Neighbours each way that a vector is compared with in a pass, and least number of passes.
 WINDOW = 48
+LEAST_PASSES = 24
+#: Share of pairs at the threshold that all passes together may miss.
+MISSED = 5e-6
 HASH_BITS = 62
 #: Vectors of one group that meet in one task, squared, while links are counted.
 BLOCK = 2048
@@ -46,20 +48,35 @@ def _unit_rows(column: pa.Array) -> tuple[np.ndarray, dict[int, np.ndarray]]:
     return by_size
 
 
-def _orders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def passes(largest: int) -> int:
+    """Passes that leave ``MISSED`` of the pairs at the threshold unfound in a label of ``largest`` vectors.
+
+    A pass finds a pair if its leading hash bits agree until no more than a
+    window of the label's vectors shares them.
+    """
+    agree = 1 - math.acos(COSINE) / math.pi
+    found = agree ** math.log2(max(largest / WINDOW, 2))
+    return max(LEAST_PASSES, math.ceil(math.log(MISSED) / math.log(1 - found)))
+
+
+def _orders(turns: int) -> Callable:
     """Every usable vector once per pass, with the pass's hash bits as one sortable number."""
     weights = 1 << np.arange(HASH_BITS - 1, -1, -1, dtype=np.int64)
-    for batch in batches:
-        for size, (rows, unit) in _unit_rows(batch.column("embedding")).items():
-            chosen = batch.take(pa.array(rows))
-            for turn in range(PASSES):
-                planes = np.random.default_rng((turn, size)).standard_normal((size, HASH_BITS))
-                bits = (unit @ planes > 0).astype(np.int64) @ weights
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(rows), turn, np.int32)), pa.array(np.full(len(rows), size, np.int32)),
-                     pa.array(bits), *chosen.columns],
-                    ["turn", "size", "bits", *chosen.schema.names],
-                )
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for size, (rows, unit) in _unit_rows(batch.column("embedding")).items():
+                chosen = batch.take(pa.array(rows))
+                for turn in range(turns):
+                    planes = np.random.default_rng((turn, size)).standard_normal((size, HASH_BITS))
+                    bits = (unit @ planes > 0).astype(np.int64) @ weights
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(np.full(len(rows), turn, np.int32)), pa.array(np.full(len(rows), size, np.int32)),
+                         pa.array(bits), *chosen.columns],
+                        ["turn", "size", "bits", *chosen.schema.names],
+                    )
+
+    return run
 
 
 def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -108,8 +125,9 @@ def near_duplicate_vectors(vectors: DataFrame) -> DataFrame:
         .select("vec_id", "v.*")
     )
     usable = named.where("label IS NOT NULL")
+    largest = usable.groupBy("label").count().agg(F.max("count")).first()[0] or 0
     ordered = usable.mapInArrow(
-        _orders, "turn int, size int, bits bigint, vec_id bigint, label bigint, embedding array<double>"
+        _orders(passes(largest)), "turn int, size int, bits bigint, vec_id bigint, label bigint, embedding array<double>"
         if dict(usable.dtypes)["embedding"] == "array<double>" else
         "turn int, size int, bits bigint, vec_id bigint, label bigint, embedding array<float>",
     )

@@ -4,9 +4,12 @@ import math
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
+
 from mercato.llm.graph import components
 from mercato.llm.minhash import near_duplicates
-from mercato.llm.vectors import near_duplicate_vectors
+from mercato.llm.vectors import COSINE, WINDOW, _orders, near_duplicate_vectors, passes
 
 
 def groups(ids, linked):
@@ -104,3 +107,19 @@ def test_near_duplicate_vectors_match_brute_force(spark):
     found = near_duplicate_vectors(frame).collect()
     assert {r.vec_id: (r.n_links, r.component_id) for r in found} == {i: (degree[i], expected[i]) for i in expected}
     assert near_duplicate_vectors(frame.limit(0)).count() == 0
+
+
+def test_passes_bring_all_pairs_of_a_large_label_together():
+    rng, n, pairs = np.random.default_rng(4), 200_000, 5000
+    unit = lambda v: v / np.linalg.norm(v, axis=1)[:, None]
+    rows = unit(rng.standard_normal((n, 64)))
+    first, other = rows[:pairs], rows[pairs : 2 * pairs]
+    across = unit(other - (first * other).sum(axis=1)[:, None] * first)
+    rows[pairs : 2 * pairs] = COSINE * first + math.sqrt(1 - COSINE**2) * across
+    batch = pa.record_batch({"embedding": pa.FixedSizeListArray.from_arrays(pa.array(rows.ravel()), 64).cast(pa.list_(pa.float64()))})
+    met = np.zeros(pairs, bool)
+    for order in _orders(passes(n))(iter([batch])):
+        place = np.empty(n, np.int64)
+        place[np.argsort(np.asarray(order.column("bits")))] = np.arange(n)
+        met |= abs(place[:pairs] - place[pairs : 2 * pairs]) <= WINDOW
+    assert met.all()
