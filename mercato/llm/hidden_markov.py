@@ -266,6 +266,12 @@ def _head(counts: DataFrame) -> tuple[dict[str, np.ndarray], int, dict[int, tupl
     return head, len(top), shared
 
 
+def _spread(rows: DataFrame, total: int) -> DataFrame:
+    """About ``SEED_DOCUMENTS`` of ``total`` rows, chosen by a hash from all of them, however they are ordered."""
+    share = min(1.0, SEED_DOCUMENTS / max(1, total))
+    return rows.where(F.pmod(F.xxhash64("doc_id", "row"), F.lit(1 << 40)) < F.lit(int(share * (1 << 40))))
+
+
 def score_texts(docs: DataFrame) -> DataFrame:
     """Score every row of ``docs(doc_id, text, held_out)``, learning from those not held out.
 
@@ -293,8 +299,9 @@ def score_texts(docs: DataFrame) -> DataFrame:
     types = own + sum(n for _, n in shared.values()) + (ends > 0)
 
     encoded = saved(docs.mapInArrow(_encode(vocabulary), ENCODED).withColumn("row", F.monotonically_increasing_id()))
-    learning = encoded.where("NOT held_out").select("classes")
-    states = _first_states(learning.limit(SEED_DOCUMENTS).toArrow())
+    learning = encoded.where("NOT held_out")
+    states = _first_states(_spread(learning, ends).select("classes").toArrow())
+    learning = learning.select("classes")
     for _ in range(ROUNDS):
         sums = learning.mapInArrow(_baum_welch(states), "state int, column int, weight double")
         table = sums.groupBy("state", "column").agg(F.sum("weight").alias("weight")).toArrow()

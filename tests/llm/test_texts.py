@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from mercato.llm.contamination import contaminated
-from mercato.llm.hidden_markov import score_texts
+from mercato.llm.hidden_markov import SEED_DOCUMENTS, _spread, score_texts
 from mercato.llm.language import fit, held_out, identify, vocabulary
 from mercato.llm.packing import CAPACITY, pack_documents
 from mercato.llm.pii import find_personal_data, redact
@@ -37,6 +37,13 @@ def test_hidden_states_beat_word_frequencies_on_held_out_texts(documents):
     assert sums[0] > sums[1]
 
 
+def test_first_states_come_from_the_whole_training_set(spark):
+    rows = spark.range(50_000).selectExpr("id AS doc_id", "id AS row")
+    tenths = [n for _, n in _spread(rows, 50_000).groupBy(F.expr("row DIV 5000")).count().collect()]
+    assert len(tenths) == 10 and min(tenths) > SEED_DOCUMENTS / 20 and sum(tenths) < 1.2 * SEED_DOCUMENTS
+    assert _spread(rows.limit(50), 50).count() == 50
+
+
 def test_scores_of_odd_texts(spark):
     rows = [(1, "a b a", False), (1, "a b a", False), (2, None, True), (3, "c", True)]
     found = score_texts(spark.createDataFrame(rows, "doc_id bigint, text string, held_out boolean")).orderBy("doc_id").collect()
