@@ -25,6 +25,27 @@ def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
     return docs.join(ids.select(F.col("doc_id").alias("_gone")).distinct(), F.col("doc_id") == F.col("_gone"), "left_anti")
 
 
+def _one_text_per_key(docs: DataFrame) -> DataFrame:
+    """Rows equal in id and text once, with a ``_key`` for each text.
+
+    That is the id; of several texts of one id, all but the first get a large number of their own.
+    """
+    repeated = docs.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1").select("doc_id")
+    keyed = docs.withColumn("_key", F.col("doc_id"))
+    if repeated.isEmpty():
+        return keyed
+    several = docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    first = several.groupBy("doc_id").agg(F.min("text").alias("_first"))
+    own = F.xxhash64("doc_id", "text").bitwiseAND(F.lit(2**62 - 1)) + F.lit(2**62)
+    key = F.when(F.col("text").eqNullSafe(F.col("_first")), F.col("doc_id")).otherwise(own)
+    return _without(keyed, repeated).unionByName(several.join(first, "doc_id").withColumn("_key", key).select(keyed.columns))
+
+
+def _without_keys(keyed: DataFrame, keys: DataFrame) -> DataFrame:
+    gone = keys.select(F.col("doc_id").alias("_gone")).distinct()
+    return keyed.join(gone, F.col("_key") == F.col("_gone"), "left_anti").drop("_key")
+
+
 def keep_known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without text or letters; write the recognised language into ``lang`` where it was missing."""
     known = identify(docs.withColumn("_text", F.col("text")), fit(docs, vocabulary()))
@@ -37,17 +58,16 @@ def keep_known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document of smallest id in each group of near copies, and one of the rows that share an id."""
-    kept = _without(docs, near_duplicates(docs).where("NOT kept"))
-    repeated = docs.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1").select("doc_id")
-    if repeated.isEmpty():
-        return kept
-    return _without(kept, repeated).union(kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
+    """Keep the document of smallest id in each group of near copies; different texts of one id are documents each."""
+    keyed = _one_text_per_key(docs)
+    return _without_keys(keyed, near_duplicates(keyed.select(F.col("_key").alias("doc_id"), "text")).where("NOT kept"))
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that repeat a benchmark item."""
-    return _without(docs, contaminated(docs, spark.read.parquet(table_path(sf_dir, "benchmark"))))
+    keyed = _one_text_per_key(docs)
+    benchmark = spark.read.parquet(table_path(sf_dir, "benchmark"))
+    return _without_keys(keyed, contaminated(keyed.select(F.col("_key").alias("doc_id"), "text"), benchmark))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

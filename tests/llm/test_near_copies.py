@@ -7,6 +7,7 @@ import re
 import numpy as np
 import pyarrow as pa
 
+from corpus_pipeline import keep_one_of_near_copies
 from mercato.llm.graph import components
 from mercato.llm.minhash import near_duplicates
 from mercato.llm.vectors import COSINE, WINDOW, _orders, near_duplicate_vectors, passes
@@ -84,6 +85,12 @@ def test_large_group_of_edited_copies_matches_brute_force(spark):
     assert {r.doc_id: r.component_id for r in found} == expected
 
 
+def test_different_texts_of_one_id_stay(spark):
+    rows = [(1, "one two three"), (5, "one two three"), (5, "four five six"), (5, "four five six"), (5, "seven"), (None, "x")]
+    found = keep_one_of_near_copies(spark, spark.createDataFrame(rows, "doc_id bigint, text string"), "")
+    assert sorted(map(tuple, found.collect()), key=str) == sorted({rows[0], rows[2], rows[4], rows[5]}, key=str)
+
+
 def test_near_duplicate_vectors_match_brute_force(spark):
     rng = random.Random(2)
     rows = []
