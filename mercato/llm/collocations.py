@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mercato.llm.graph import saved
-from mercato.llm.words import Block, blocks, gather, span_hashes
+from mercato.llm.words import Block, blocks, gather, mix, prefix_hashes, span_hashes
 from mercato.sources.tables import table_path
 
 LEAST_COUNT = 100
@@ -33,6 +33,8 @@ MOST_BITS = 27
 #: Bytes of text whose phrases are counted together in a task.
 BLOCK_BYTES = 1 << 22
 
+#: Keeps the hashes of languages apart.
+_APART = np.uint64(0xD6E8FEB86659FD93)
 _BLANK = np.zeros(256, bool)
 _BLANK[[0x20, 0x09]] = True
 _MARK = np.zeros(256, bool)
@@ -59,12 +61,12 @@ class _Phrases:
         picked, self.offsets = gather(starts, ends - starts + 1)
         self.data = np.append(data, np.uint8(0x20))[picked]
         self.data[self.offsets[1:] - 1] = 0x20
+        self.total, self.inverse = prefix_hashes(self.data)
 
-    def frequent(self, places: np.ndarray, size: int, known: np.ndarray | None) -> np.ndarray:
-        """Which phrases of ``size`` words from ``places`` on are in the bit table."""
-        if known is None:
-            return np.ones(len(places), bool)
-        return _has(known, span_hashes(self.data, self.offsets[places], self.offsets[places + size] - 1))
+    def hashes(self, places: np.ndarray, size: int) -> np.ndarray:
+        """``span_hashes`` of the phrases of ``size`` words from ``places`` on."""
+        starts, ends = self.offsets[places], self.offsets[places + size] - 1
+        return mix((self.total[ends] - self.total[starts]) * self.inverse[starts] + (ends - starts).astype(np.uint64))
 
     def strings(self, places: np.ndarray, size: int) -> pa.Array:
         starts = self.offsets[places]
@@ -98,7 +100,7 @@ def _count(low: int, high: int, known: np.ndarray | None) -> Callable:
                 for size in range(2, low):
                     places = places[~found.piece_ends[places + size - 2]]
                 if low > 1:
-                    places = places[found.frequent(places, low - 1, known)]
+                    places = places[_has(known, found.hashes(places, low - 1))]
                 part = np.zeros(len(own) + 1, bool)
                 part[places] = True
                 for size in range(low, high + 1):
@@ -107,15 +109,16 @@ def _count(low: int, high: int, known: np.ndarray | None) -> Callable:
                         places = places[part[places + size - low + 1]]
                     if not len(places):
                         break
-                    counted = pa.table({"lang": own[places], "phrase": found.strings(places, size)})
-                    counted = counted.group_by(["lang", "phrase"], use_threads=False).aggregate([([], "count_all")]).combine_chunks()
-                    yield _rows(names, counted["lang"], counted["phrase"].combine_chunks(), counted["count_all"], size)
+                    # Within a block, phrases of a language are told apart by 64 bits of hash.
+                    key = found.hashes(places, size) + own[places].astype(np.uint64) * _APART
+                    _, first, count = np.unique(key, return_index=True, return_counts=True)
+                    first = places[first]
+                    yield _rows(names, own[first], found.strings(first, size), count, size)
 
     return run
 
 
-def _rows(names: pa.Array, lang, phrase: pa.Array, count, size: int) -> pa.RecordBatch:
-    lang, count = np.asarray(lang), np.asarray(count, np.int64)
+def _rows(names: pa.Array, lang: np.ndarray, phrase: pa.Array, count: np.ndarray, size: int) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(
         [names.take(pa.array(lang)), phrase.cast(pa.binary()), pa.array(np.full(len(lang), size, np.int32)), pa.array(count)],
         ["lang", "phrase", "size", "f"],
