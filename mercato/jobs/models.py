@@ -3,7 +3,11 @@
 from __future__ import annotations
 
 import uuid
+from datetime import date
+from functools import reduce
+from multiprocessing.pool import ThreadPool
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -11,7 +15,9 @@ from mercato.functions import safe_ratio
 from mercato.jobs.auction import DIMENSIONS, LOGS, _item_stage, _master, popularity_lists
 from mercato.jobs.common import inputs, report, run_dir
 from mercato.operators import metrics, ranking
+from mercato.operators.boosting import boosted_predictions
 from mercato.plans import auction as A
+from mercato.plans import hierarchy
 from mercato.plans import models as M
 from mercato.plans import retail as R
 from mercato.plans.auction import BEFORE_TRAINING, SUBMISSION, TRAINING, VALIDATION, Period
@@ -312,40 +318,95 @@ def cascade_candidates(spark: SparkSession, data_dir: str, shortlist: int = 50,
 
 # --------------------------------------------------------------------------- retail forecaster
 
-TRAIN_END = "2021-09-30"
-HOLDOUT_END = "2021-10-28"
+HOLDOUT_START = date(2021, 10, 1)
+HORIZON_START = date(2021, 10, 29)
+
+
+def _demand_predictions(
+    features: DataFrame, valid_first: date, test_first: date, test_last: date, out_dir: str, patience: int = 50
+) -> DataFrame:
+    """Daily demand predicted for the days from ``valid_first`` on, learnt from the days before.
+
+    The days up to ``test_first`` settle the number of trees.  Demand features
+    lie at least a horizon back, so no prediction of the last days reads them.
+    """
+    rows = M.clean_features(R.time_split(features, valid_first, test_first, test_last), R.MODEL_FEATURES, M.MISSING)
+    found = boosted_predictions(rows, R.MODEL_FEATURES, "demand", ["id", "date"], out_dir, patience=patience, seed=236)
+    return found.withColumn("prediction", F.greatest(F.coalesce("prediction", F.lit(0.0)), F.lit(0.0)))
+
+
+def _stored_features(t: dict[str, DataFrame], base: str) -> DataFrame:
+    build = lambda: R.build_features(t["store_sales"], t["calendar"], t["item_prices"], t["forecast_template"])
+    return write_once(build, t["store_sales"].sparkSession, f"{base}/features")
+
+
+def _window_predictions(t: dict[str, DataFrame], features: DataFrame, ends: list[int], base: str, patience: int) -> DataFrame:
+    """Predictions of the ``HORIZON`` days up to each day of ``ends``, by a model that knows the days before them only."""
+    wanted = {e - back for e in ends for back in (2 * R.HORIZON - 1, R.HORIZON - 1, 0)}
+    days = R.calendar_days(t["calendar"]).where(F.col("day_num").isin(*wanted)).select("day_num", "date").collect()
+    dates = {r["day_num"]: r["date"] for r in days}
+
+    def window(end: int) -> DataFrame:
+        valid_first, test_first = dates[end - 2 * R.HORIZON + 1], dates[end - R.HORIZON + 1]
+        found = _demand_predictions(features, valid_first, test_first, dates[end], f"{base}/window-{end}", patience)
+        return found.where("fold = 'test'").select(F.lit(end).alias("window_end"), "id", "date", "demand", "prediction")
+
+    # Each tree is a row of short jobs, so the windows' models are grown at the same time.
+    with ThreadPool(len(ends)) as pool:
+        parts = pool.map(inheritable_thread_target(features.sparkSession)(window), ends)
+    return write_once(lambda: reduce(DataFrame.unionByName, parts), features.sparkSession, f"{base}/predictions")
+
+
+def retail_forecast_backtest_at(spark: SparkSession, data_dir: str, out_dir: str, patience: int = 50) -> DataFrame:
+    """Error of the boosted-tree forecast and of the 30-day mean over the last four 28-day windows.
+
+    Features, each step of each window's trees and the predictions are stored
+    under ``out_dir``, where a restart goes on.
+    """
+    t = inputs(spark, data_dir, "store_sales", "calendar", "item_prices", "forecast_template")
+    last = len(R.day_columns(t["store_sales"]))
+    ends = [last - R.HORIZON * k for k in (3, 2, 1, 0)]
+    predicted = _window_predictions(t, _stored_features(t, out_dir), ends, out_dir, patience)
+    errors = metrics.rmse(predicted, "demand", "prediction", ["window_end"])
+    naive = R.backtest_errors(t["store_sales"], ends).select("window_end", F.col("rmse").alias("naive_rmse"))
+    return errors.join(naive, "window_end").select("window_end", "rmse", "naive_rmse", "n_points")
+
+
+def retail_forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Would the forecaster have beaten the 30-day mean in the last four months?"""
+    return retail_forecast_backtest_at(spark, data_dir, run_dir(spark, "retail_forecast_backtest"))
+
+
+def forecast_hierarchy_error(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scaled error of the boosted-tree forecast and of the 30-day mean at every level of the sales hierarchy."""
+    t = inputs(spark, data_dir, "store_sales", "calendar", "item_prices", "forecast_template")
+    base = run_dir(spark, "forecast_hierarchy_error")
+    features = _stored_features(t, base)
+    last = len(R.day_columns(t["store_sales"]))
+    predicted = _window_predictions(t, features, [last], base, 50)
+    first = predicted.agg(F.min("date")).first()[0]
+    return hierarchy.hierarchy_errors(features.where("part = 'train'"), predicted.select("id", "date", "prediction"), first)
 
 
 def retail_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Boosted-tree demand forecast for the first horizon, in the template's wide form.
 
-    Trains on history up to ``TRAIN_END``, stops early on the 28-day hold-out
-    that follows, reports its RMSE next to the 30-day-mean rule, and writes the
-    forecast file (validation rows, then the untouched evaluation rows).
+    Trains on history before ``HOLDOUT_START``, grows trees as long as they help on
+    the 28-day hold-out that follows, reports its RMSE next to the 30-day-mean
+    rule, and writes the forecast file (validation rows, then the untouched
+    evaluation rows).
     """
     t = inputs(spark, data_dir, "store_sales", "calendar", "item_prices", "forecast_template")
     base = run_dir(spark, "retail_forecast")
-    feats = write_once(
-        lambda: R.build_features(t["store_sales"], t["calendar"], t["item_prices"], t["forecast_template"]),
-        spark, f"{base}/features",
-    )
-    split = R.time_split(feats, TRAIN_END, HOLDOUT_END)
-    known = split.where(F.col("demand").isNotNull() & (F.col("part") == "train"))
-    train = known.where(F.col("split") == "train")
-    hold = known.where(F.col("split") == "valid")
-    model = M.fit_boosted_regressor(
-        train, hold, R.MODEL_FEATURES, "demand", step_size=0.1, max_depth=6, max_iter=40,
-        subsampling=0.75, feature_fraction="0.75", seed=236,
-    )
-    hold_pred = M.predict_value(model, hold, R.MODEL_FEATURES, ["id", "date", "demand"])
-    hold_rmse = metrics.rmse(hold_pred.withColumn("score", F.greatest("score", F.lit(0.0))), "demand", "score").first()
+    feats = _stored_features(t, base)
+    last_day = feats.agg(F.max("date")).first()[0]
+    predicted = _demand_predictions(feats, HOLDOUT_START, HORIZON_START, last_day, f"{base}/trees")
+    hold_rmse = metrics.rmse(predicted.where("fold = 'valid'"), "demand", "prediction").first()
     naive = R.backtest_errors(t["store_sales"], [len(R.day_columns(t["store_sales"]))]).first()
     report("retail_forecast", holdout_rmse=hold_rmse["rmse"], naive_rmse=naive["rmse"])
 
-    horizon = split.where(F.col("part") == "test1")
-    pred = M.predict_value(model, horizon, R.MODEL_FEATURES, ["id", "date"])
+    pred = predicted.where("fold = 'test'").select("id", "date", F.col("prediction").alias("score"))
     steps = pred.withColumn("step", F.row_number().over(Window.partitionBy("id").orderBy("date")))
-    steps = steps.withColumn("score", F.greatest(F.col("score"), F.lit(0.0)))
     wide = pivot_steps(steps, "id", "step", "score", R.HORIZON)
     template = t["forecast_template"]
     fcols = [f"F{k}" for k in range(1, R.HORIZON + 1)]

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -324,10 +325,8 @@ def backtest_errors(sales: DataFrame, window_ends: Sequence[int], horizon: int =
 # --------------------------------------------------------------------------- model split
 
 
-def time_split(features: DataFrame, train_end: str, valid_end: str) -> DataFrame:
-    """Tag rows ``train`` (date <= train_end), ``valid`` (<= valid_end) or ``test``."""
-    d = F.col("date")
-    return features.withColumn(
-        "split",
-        F.when(d <= F.to_date(F.lit(train_end)), "train").when(d <= F.to_date(F.lit(valid_end)), "valid").otherwise("test"),
-    )
+def time_split(features: DataFrame, valid_first: date, test_first: date, test_last: date) -> DataFrame:
+    """Rows up to ``test_last`` with their ``fold``: ``train``, ``valid`` from ``valid_first`` on, ``test`` from ``test_first`` on."""
+    day = F.col("date")
+    fold = F.when(day < valid_first, "train").when(day < test_first, "valid").otherwise("test")
+    return features.where(day <= test_last).withColumn("fold", fold)
