@@ -13,12 +13,11 @@ from pyspark.sql import functions as F
 
 from mercato.functions import seeded_hash
 from mercato.jobs.common import inputs, run_dir
-from mercato.operators import metrics, ranking, sampling
-from mercato.operators import encoding
+from mercato.operators import drift, encoding, frames, metrics, ranking, sampling
 from mercato.plans import auction as A
-from mercato.plans import funnel
+from mercato.plans import funnel, retention
 from mercato.plans.auction import SUBMISSION, TRAINING, VALIDATION, Period
-from mercato.sources.sinks import write_once, write_parquet, write_user_shards
+from mercato.sources.sinks import completed_attempts, write_once, write_parquet, write_user_shards
 
 DIMENSIONS = ("listings", "genres", "item_classes", "brands")
 LOGS = ("watches", "bids", "sold")
@@ -107,6 +106,33 @@ def weekly_item_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return weekly_item_features_at(spark, data_dir, f"{run_dir(spark, 'weekly_item_features')}/weeks", periods)
 
 
+def feature_drift_of(spark: SparkSession, weeks_dir: str) -> DataFrame:
+    """Shift of every item feature and label between the weeks stored below ``weeks_dir``."""
+    stored = frames.load_labelled_tables(spark, completed_attempts(spark, f"{weeks_dir}/period_start=*"), fill=None)
+    week = F.to_timestamp_ntz(F.regexp_extract("source_file", r"period_start=(\d+)", 1), F.lit("yyyyMMdd"))
+    features = [c for c in A.ITEM_STAGE_COLUMNS if c != "auction_id"]
+    return drift.feature_drift(stored.withColumn("period_start", week), features)
+
+
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which inputs of the item model, or its labels, have shifted over the last four weeks?"""
+    weeks = f"{run_dir(spark, 'feature_drift')}/weeks"
+    weekly_item_features_at(spark, data_dir, weeks, A.weekly_periods("2023-11-27 00:00:00", 4))
+    return feature_drift_of(spark, weeks)
+
+
+def new_brand_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Brand and line pairs first listed in the validation week, and how many of their listings were watched."""
+    t = inputs(spark, data_dir, "listings", "watches")
+    return A.new_brand_lines(t["listings"], t["watches"], VALIDATION)
+
+
+def member_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many members of each starting week still watch or bid in every later week?"""
+    t = inputs(spark, data_dir, "listings", "watches", "bids")
+    return retention.weekly_retention(t["watches"].unionByName(t["bids"]), t["listings"])
+
+
 def same_product_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     t = inputs(spark, data_dir, "listings", "watches", "bids")
     return _candidates(t, VALIDATION)

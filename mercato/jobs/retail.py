@@ -159,3 +159,9 @@ def sales_calendar_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     joined = validated_join(totals, calendar.select("d", "date", "weekday"), ["d"])
     return joined.select("d", "date", "weekday", "total_demand")
+
+
+def out_of_stock_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spells without sales too long to be chance: missing stock rather than missing demand."""
+    t = inputs(spark, data_dir, "store_sales", "calendar")
+    return explore.out_of_stock_spells(t["store_sales"], t["calendar"])

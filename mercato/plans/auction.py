@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mercato.functions import elapsed_days, safe_ratio
-from mercato.operators.joins import broadcast_checked
+from mercato.operators.joins import anti_join_distinct, broadcast_checked
 
 
 def ts_literal(text: str) -> Column:
@@ -541,3 +541,19 @@ def by_activity(users: DataFrame, events: DataFrame, heavy: int = 50) -> DataFra
     return users.join(sizes, "user_id", "left").groupBy(activity.alias("activity")).agg(
         F.count(F.lit(1)).alias("n_users"), F.avg("ranker").alias("ranker_ndcg"), F.avg("popularity").alias("popularity_ndcg")
     )
+
+
+def new_brand_lines(listings: DataFrame, watches: DataFrame, period: Period) -> DataFrame:
+    """Brand and line pairs listed in ``period`` and never before, with their listings and how many were watched in it.
+
+    A missing brand or line is a value like any other.  Both sides of the
+    anti-join have one row per pair, so the many listings without a line meet
+    as one row.
+    """
+    pair = ["brand_id", "line_id"]
+    within = lambda c: (F.col(c) >= period.o) & (F.col(c) < period.n)
+    watched = watches.where(within("ts")).select("auction_id").distinct().withColumn("_watched", F.lit(1))
+    week = listings.where(within("created_at")).join(watched, "auction_id", "left")
+    counted = week.groupBy(*pair).agg(F.count("*").alias("n_listings"), F.count("_watched").alias("n_watched"))
+    earlier = listings.where(F.col("created_at") < period.o).select(*pair).distinct()
+    return anti_join_distinct(counted, earlier, pair)

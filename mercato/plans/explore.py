@@ -184,3 +184,25 @@ def demand_quantiles(sales: DataFrame, calendar: DataFrame, probs=(0.5, 0.9, 0.9
     names = [f"q{int(round(p * 100))}" for p in probs]
     return q.select("cat_id", *[F.col("q")[i].cast("int").alias(n) for i, n in enumerate(names)])
 
+
+def out_of_stock_spells(sales: DataFrame, calendar: DataFrame, chance: float = 0.001) -> DataFrame:
+    """Runs of days without a sale that a series' usual share of such days makes less likely than ``chance``.
+
+    Only days from a series' first sale on count, and missing days neither end
+    a run nor lengthen it.  Windows and aggregates run on the series as the
+    unpivot leaves them, so the long form is never shuffled.
+    """
+    days = Window.partitionBy("id").orderBy("day_num")
+    long = melt_cells(distinct_series(sales), ["id"]).where("demand IS NOT NULL")
+    # Days up to the next sale share the number of sale days so far.
+    runs = long.withColumn("run", F.count_if(F.col("demand") > 0).over(days)).where("run > 0").groupBy("id", "run").agg(
+        F.count("*").alias("n"), F.count_if(F.col("demand") == 0).cast("int").alias("n_days"),
+        F.min(F.when(F.col("demand") == 0, F.col("day_num"))).alias("first"), F.max(F.when(F.col("demand") == 0, F.col("day_num"))).alias("last"),
+    )
+    series = Window.partitionBy("id")
+    usual = F.sum("n_days").over(series) / F.sum("n").over(series)
+    found = runs.withColumn("chance", F.pow(usual, F.col("n_days"))).where((F.col("n_days") > 0) & (F.col("chance") < chance))
+    dates = broadcast_checked(calendar_days(calendar).select("day_num", "date"))
+    return found.join(dates.toDF("first", "start_date"), "first").join(dates.toDF("last", "end_date"), "last").select(
+        "id", "start_date", "end_date", "n_days", "chance"
+    )
