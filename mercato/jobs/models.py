@@ -8,6 +8,7 @@ from functools import reduce
 from multiprocessing.pool import ThreadPool
 
 from pyspark import inheritable_thread_target
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -28,6 +29,8 @@ from mercato.sources.sinks import completed_attempt, write_csv, write_once, writ
 ITEM_FEATURES = [c for c in A.ITEM_STAGE_COLUMNS if c not in ("auction_id", "watch_actioned", "bid_actioned")]
 # Boosting rounds of the pair ranker, the same as the item model's; each is several Spark jobs.
 RANKER_ROUNDS = 60
+# Numbers of trees that are tried are multiples of this.
+RANKER_STEP = 5
 # Listings with the highest item scores that every member gets as candidates in the cascade.
 SHORTLIST = 20
 CASCADE_FEATURES = [*A.RANK_FEATURES, "item_score"]
@@ -121,11 +124,29 @@ def _cascade_pairs(
     return rows.join(item_scores.select("auction_id", F.col("score").alias("item_score")), "auction_id", "left")
 
 
-def _fit_ranker(train_stage: DataFrame, features: list[str] = A.RANK_FEATURES):
-    return M.fit_boosted_regressor(
-        A.with_relevance(train_stage), None, features, "label", weight="weight", step_size=0.01, max_depth=6,
-        max_iter=RANKER_ROUNDS, seed=1,
+def _fit_ranker(train_stage: DataFrame, features: list[str] = A.RANK_FEATURES) -> PipelineModel:
+    """Boosted ranker of all members, with the number of trees that ranks best for a fifth of them when the others train."""
+    fit = lambda pairs, trees: M.fit_boosted_regressor(
+        A.with_relevance(pairs), None, features, "label", weight="weight", step_size=0.01, max_depth=6, max_iter=trees, seed=1
     )
+    judging = F.pmod(F.xxhash64("user_id"), F.lit(5)) == 0
+    counts = range(RANKER_STEP, RANKER_ROUNDS + 1, RANKER_STEP)
+    keep = ["user_id", "auction_id", "watch_actioned", "bid_actioned"]
+    scored = M.scores_by_trees(fit(train_stage.where(~judging), RANKER_ROUNDS), train_stage.where(judging), features, counts, keep)
+    by_count = ndcg_by_column(scored, [f"after_{n}" for n in counts])
+    best = max(counts, key=lambda n: by_count.get(f"after_{n}", 0.0))
+    report("ranker", trees=best, mean_ndcg=by_count.get(f"after_{best}"))
+    return fit(train_stage, best)
+
+
+def ndcg_by_column(pairs: DataFrame, scores: list[str], k: int = 20) -> dict[str, float]:
+    """Mean NDCG@k over members of the lists that each of several score columns makes of the same labelled pairs."""
+    packed = F.array(*[F.struct(F.lit(c).alias("by"), F.col(c).alias("score")) for c in scores])
+    long = pairs.select("user_id", "auction_id", "watch_actioned", "bid_actioned", F.inline(packed))
+    # Each member is judged once per score column.
+    long = long.withColumn("user_id", F.struct("by", "user_id"))
+    ndcg = metrics.ndcg_per_user(_rank(long, k), long.where("watch_actioned + bid_actioned > 0"))
+    return {r[0]: r[1] for r in ndcg.groupBy("user_id.by").agg(F.avg("ndcg")).collect()}
 
 
 def _rank(scored: DataFrame, k: int | None = None) -> DataFrame:
@@ -169,7 +190,7 @@ def ranker_ndcg_by_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 def recommend_at(spark: SparkSession, data_dir: str, out_dir: str, period: Period = SUBMISSION) -> DataFrame:
     """The whole cascade, restartable: every stage is written under ``out_dir`` and reused if complete.
 
-    Stages: listing master; item-stage features; item scores of the validation
+    Stages: listing master; snapshot of the events up to the cutoff; item-stage features; item scores of the validation
     week and of ``period``; ranking pairs of the validation week (which ends at
     the cutoff of the submission period) and of the target members; ranker
     scores; the final 20-listing lists, backfilled from the 40 listings with
@@ -179,8 +200,14 @@ def recommend_at(spark: SparkSession, data_dir: str, out_dir: str, period: Perio
     t = inputs(spark, data_dir, *DIMENSIONS, *LOGS, "target_members")
     master = write_once(lambda: _master(t), spark, f"{out_dir}/master")
 
+    # What is known at the cutoff; the stages that serve the target members read no event but these.
+    snapshot = write_once(lambda: A.period_snapshot(t["watches"], t["bids"], master, period), spark, f"{out_dir}/snapshot")
+    events = lambda kind: snapshot.where(F.col("kind") == kind).select("user_id", "auction_id", "ts")
+    past = t | {"watches": events("watch"), "bids": events("bid")}
+
     def items(name: str, week: Period) -> DataFrame:
-        stage = lambda: A.item_stage_features(t["listings"], master, t["watches"], t["bids"], t["sold"], week)
+        logs = past if name == "serve" else t
+        stage = lambda: A.item_stage_features(t["listings"], master, logs["watches"], logs["bids"], t["sold"], week)
         return write_once(stage, spark, f"{out_dir}/items_{name}")
 
     items_train, items_valid, items_now = items("train", TRAINING), items("valid", VALIDATION), items("serve", period)
@@ -195,7 +222,8 @@ def recommend_at(spark: SparkSession, data_dir: str, out_dir: str, period: Perio
 
     def pairs(name: str, week: Period, members: DataFrame, labelled: bool) -> DataFrame:
         scores = scored_items.where(F.col("week") == name).drop("week")
-        return write_once(lambda: _cascade_pairs(t, master, week, scores, members, labelled), spark, f"{out_dir}/pairs_{name}")
+        logs = past if name == "serve" else t
+        return write_once(lambda: _cascade_pairs(logs, master, week, scores, members, labelled), spark, f"{out_dir}/pairs_{name}")
 
     pairs_valid = pairs("valid", VALIDATION, A.target_users(t["watches"], t["bids"], VALIDATION), True)
     pairs_now = pairs("serve", period, users, False)

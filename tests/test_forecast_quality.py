@@ -52,3 +52,19 @@ def test_better_than_the_mean_over_four_windows(spark, sf001, scratch):
     assert [r.window_end for r in sorted(rows, key=lambda r: r.window_end)] == [916, 944, 972, 1000]
     total = lambda name: sum(getattr(r, name) ** 2 * r.n_points for r in rows)
     assert total("rmse") <= total("naive_rmse")
+
+
+def test_forecast_file_and_hold_out(spark, sf001, monkeypatch):
+    reported = {}
+    monkeypatch.setattr(models, "report", lambda job, **figures: reported.update(figures))
+    rows = {r.id: r for r in models.retail_forecast(spark, sf001).collect()}
+    assert reported["holdout_rmse"] <= 1.02 * reported["naive_rmse"]
+    template = inputs(spark, sf001, "forecast_template")["forecast_template"]
+    assert set(rows) == {r.id for r in template.select("id").collect()}
+    steps = [f"F{k}" for k in range(1, 29)]
+    sold = 0
+    for key, row in rows.items():
+        values = [row[s] for s in steps]
+        assert all(v >= 0 for v in values) and (key.endswith("_validation") or not any(values))
+        sold += any(values)
+    assert sold > 0.9 * sum(key.endswith("_validation") for key in rows)

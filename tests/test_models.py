@@ -51,3 +51,49 @@ def test_ranked_grid_finds_watched_pairs_about_as_often_as_popular_listings_or_b
     watched = auction.action_labels(watched["watches"], watched["bids"], auction.VALIDATION).where("watch_actioned = 1")
     found = out.where("from_grid = 1 AND watch_actioned = 1").count()
     assert found >= 0.9 * watched.join(popular, "auction_id", "left_semi").count() > 0
+
+
+def _mean_ndcg(lists, labels):
+    return metrics.mean_ndcg(metrics.ndcg_per_user(lists, labels)).first()["mean_ndcg"]
+
+
+def test_score_column_with_the_better_lists_is_told(spark):
+    # Member 1 watched listing 3, member 2 listing 1; only the first column puts them first.
+    rows = [(1, 3, 1, 0, 0.9, 0.1), (1, 4, 0, 0, 0.2, 0.8), (2, 1, 1, 0, 0.5, 0.2), (2, 2, 0, 0, 0.1, 0.3)]
+    pairs = spark.createDataFrame(rows, "user_id bigint, auction_id bigint, watch_actioned int, bid_actioned int, a double, b double")
+    found = jobs.ndcg_by_column(pairs, ["a", "b"])
+    assert found["a"] == 1.0 and 0.6 < found["b"] < 0.7
+
+
+def test_ranked_candidates_beat_ranking_by_own_watches(spark, sf001, scratch):
+    ranked = jobs.ranker_scores(spark, sf001)
+    t = jobs.inputs(spark, sf001, *jobs.DIMENSIONS, *jobs.LOGS)
+    labels = auction.action_labels(t["watches"], t["bids"], auction.VALIDATION)
+    own = auction.history_pairs(t["watches"], t["bids"], t["listings"], auction.VALIDATION)[0].select("user_id", "auction_id", "w")
+    plain = ranked.select("user_id", "auction_id").join(own, ["user_id", "auction_id"], "left").select("user_id", "auction_id", F.coalesce("w", F.lit(0)).alias("score"))
+    assert _mean_ndcg(ranked.where("rank < 20"), labels) >= _mean_ndcg(jobs._rank(plain, 20), labels)
+
+
+def test_recommendations_beat_popular_listings(spark, sf001, scratch):
+    lists = jobs.recommend_at(spark, sf001, scratch)
+    t = jobs.inputs(spark, sf001, *jobs.DIMENSIONS, *jobs.LOGS, "target_members")
+    members = t["target_members"].select("user_id")
+    assert lists.groupBy("user_id").count().where("count = 20").count() == members.count()
+    truth = auction.action_labels(t["watches"], t["bids"], auction.SUBMISSION).join(members, "user_id", "left_semi")
+    assert _mean_ndcg(lists, truth) >= _mean_ndcg(jobs.popularity_lists(t, auction.SUBMISSION, members), truth)
+    snapshot = spark.read.parquet(f"{scratch}/snapshot/attempt-*")
+    assert snapshot.where(F.col("ts") > auction.SUBMISSION.o).isEmpty() and snapshot.count() > 0
+
+
+def test_forest_ranks_listings_about_as_well_as_their_watches_or_better(spark, sf001, scratch):
+    scores = jobs.item_forest_classifier(spark, sf001)
+    _, valid = jobs._item_frames(spark, sf001, scratch)
+    both = valid.select("auction_id", "watch_actioned", "watch_30d_auction_cnt").join(scores, "auction_id")
+    auc = lambda column: metrics.roc_auc(both, column, "watch_actioned").first()["auc"]
+    assert auc("score") >= auc("watch_30d_auction_cnt") - 0.02 and both.count() == valid.count()
+
+
+def test_one_importance_per_feature(spark, sf0001):
+    found = jobs.feature_importance(spark, sf0001).collect()
+    assert sorted(r.feature for r in found) == sorted(jobs.ITEM_FEATURES)
+    assert abs(sum(r.importance for r in found) - 1) < 1e-6 and all(r.importance >= 0 for r in found)
