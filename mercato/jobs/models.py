@@ -17,6 +17,7 @@ from mercato.jobs.auction import DIMENSIONS, LOGS, _item_stage, _master, popular
 from mercato.jobs.common import inputs, report, run_dir
 from mercato.operators import metrics, ranking
 from mercato.operators.boosting import boosted_predictions
+from mercato.operators.frames import add_key_set_counts
 from mercato.plans import auction as A
 from mercato.plans import hierarchy
 from mercato.plans import models as M
@@ -253,10 +254,16 @@ def recommend(spark: SparkSession, data_dir: str) -> DataFrame:
     return recommend_at(spark, data_dir, f"{run_dir(spark, 'recommend')}/stages")
 
 
-GRID_COUNTS = [
-    "user_watch_cnt", "user_auction_watch_cnt", "user_product_watch_cnt", "user_brand_watch_cnt",
-    "user_class_watch_cnt", "auction_watch_cnt", "product_watch_cnt",
-]
+# Watches up to the cutoff that share these keys with a pair of member and listing.
+GRID_COUNTS = {
+    "user_watch_cnt": ["user_id"],
+    "user_auction_watch_cnt": ["user_id", "auction_id"],
+    "user_product_watch_cnt": ["user_id", "product_id"],
+    "user_brand_watch_cnt": ["user_id", "brand_id"],
+    "user_class_watch_cnt": ["user_id", "class_id"],
+    "auction_watch_cnt": ["auction_id"],
+    "product_watch_cnt": ["product_id"],
+}
 GRID_FEATURES = ["item_score", "watch_30d_auction_cnt", *GRID_COUNTS, "brand_share", "class_share"]
 
 
@@ -274,18 +281,7 @@ def _labelled_grid(t: dict[str, DataFrame], period: Period, items: DataFrame) ->
     w_pairs, _ = A.history_pairs(t["watches"], t["bids"], t["listings"], period)
     per_pair = w_pairs.select("user_id", "auction_id", F.col("w").alias("n")).join(attrs, "auction_id", "left")
 
-    def total(name: str, *keys: str) -> None:
-        nonlocal grid
-        known = per_pair.dropna(subset=list(keys))
-        grid = grid.join(known.groupBy(*keys).agg(F.sum("n").alias(name)), list(keys), "left")
-
-    total("user_watch_cnt", "user_id")
-    total("user_auction_watch_cnt", "user_id", "auction_id")
-    for k in ("product", "brand", "class"):
-        total(f"user_{k}_watch_cnt", "user_id", f"{k}_id")
-    total("auction_watch_cnt", "auction_id")
-    total("product_watch_cnt", "product_id")
-    grid = grid.withColumns({c: F.coalesce(F.col(c), F.lit(0)).cast("bigint") for c in GRID_COUNTS})
+    grid = add_key_set_counts(grid, per_pair, GRID_COUNTS, F.col("n"))
     shares = [
         F.coalesce(safe_ratio(f"user_{k}_watch_cnt", "user_watch_cnt"), F.lit(0.0)).alias(f"{k}_share") for k in ("brand", "class")
     ]

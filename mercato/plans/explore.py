@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from mercato.functions import seeded_hash
 from mercato.operators.joins import broadcast_checked
-from mercato.plans.retail import calendar_days, distinct_series, melt_cells
+from mercato.plans.retail import calendar_days, day_columns, distinct_series, melt_cells
+from mercato.session import checkpoint_root
 
 
 def _history_long(sales: DataFrame, calendar: DataFrame, keep=("id", "cat_id", "store_id")) -> DataFrame:
@@ -22,23 +23,23 @@ def _history_long(sales: DataFrame, calendar: DataFrame, keep=("id", "cat_id", "
     return long.join(cal, "day_num", "left")
 
 
+def _smallest(df: DataFrame, column: str) -> str | None:
+    """The first value in byte order; as a literal it then reaches the scan as a pushed filter."""
+    found = df.agg(F.min(F.col(column).cast("binary"))).first()[0]
+    return None if found is None else found.decode()
+
+
 def series_history(sales: DataFrame, calendar: DataFrame, series_id: str | None = None) -> DataFrame:
     """Daily history of one series (default: the smallest id in byte order)."""
-    if series_id is None:
-        pick = sales.agg(F.min(F.col("id").cast("binary")).alias("_min"))
-        chosen = sales.join(F.broadcast(pick), F.col("id").cast("binary") == F.col("_min"), "left_semi")
-    else:
-        chosen = sales.where(F.col("id") == F.lit(series_id))
+    series_id = series_id or _smallest(sales, "id")
+    chosen = sales.where(F.col("id") == F.lit(series_id))
     return _history_long(chosen, calendar, keep=("id",)).select("date", "demand")
 
 
 def item_prices_of(prices: DataFrame, sales: DataFrame, item_id: str | None = None) -> DataFrame:
     """Distinct weekly prices of one item in every store (default: smallest item_id of the sales)."""
-    if item_id is None:
-        pick = sales.agg(F.min(F.col("item_id").cast("binary")).alias("_min"))
-        chosen = prices.join(F.broadcast(pick), F.col("item_id").cast("binary") == F.col("_min"), "left_semi")
-    else:
-        chosen = prices.where(F.col("item_id") == F.lit(item_id))
+    item_id = item_id or _smallest(sales, "item_id")
+    chosen = prices.where(F.col("item_id") == F.lit(item_id))
     return chosen.select("store_id", "wm_yr_wk", "sell_price").distinct()
 
 
@@ -122,7 +123,8 @@ def calendar_heatmap(sales: DataFrame, calendar: DataFrame, window_days: int = 3
     """
     long = _history_long(sales, calendar)
     daily = long.groupBy("cat_id", "date").agg(F.avg("demand").alias("value"))
-    years = long.select(F.year("date").alias("year")).distinct()
+    history = calendar_days(calendar).where(F.col("day_num") <= len(day_columns(sales)))
+    years = history.select(F.year("date").alias("year")).distinct()
     jan1 = F.make_date(F.col("year"), F.lit(1), F.lit(1))
     windows = years.select(
         "year", F.date_sub(jan1, F.weekday(jan1)).alias("start")
@@ -146,11 +148,13 @@ def calendar_heatmap(sales: DataFrame, calendar: DataFrame, window_days: int = 3
 def log_price_histogram(prices: DataFrame, sales: DataFrame, bins: int = 20) -> DataFrame:
     """Equal-width histogram of ``ln(1 + price)`` per category, empty bins included."""
     item_cat = sales.select("item_id", "cat_id").distinct()
+    # One row per category and price, stored, serves the range and the bins.
+    checkpoint_root(prices.sparkSession)
     values = (
         prices.where(F.col("sell_price").isNotNull()).distinct()
         .join(item_cat, "item_id")
-        .select("cat_id", F.log1p("sell_price").alias("v"))
-    )
+        .groupBy("cat_id", F.log1p("sell_price").alias("v")).agg(F.count("*").alias("n"))
+    ).checkpoint()
     rng = values.groupBy("cat_id").agg(F.min("v").alias("lo"), F.max("v").alias("hi"))
     width = (F.col("hi") - F.col("lo")) / F.lit(float(bins))
     binned = values.join(broadcast_checked(rng), "cat_id").select(
@@ -158,8 +162,9 @@ def log_price_histogram(prices: DataFrame, sales: DataFrame, bins: int = 20) ->
         F.when(F.col("hi") == F.col("lo"), F.lit(1))
         .otherwise(F.least(F.floor(F.lit(float(bins)) * (F.col("v") - F.col("lo")) / (F.col("hi") - F.col("lo"))) + 1, F.lit(bins)))
         .cast("int").alias("bin"),
+        "n",
     )
-    counts = binned.groupBy("cat_id", "bin").agg(F.count(F.lit(1)).alias("n"))
+    counts = binned.groupBy("cat_id", "bin").agg(F.sum("n").alias("n"))
     grid = rng.select("cat_id", "lo", "hi", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))
     return grid.join(counts, ["cat_id", "bin"], "left").select(
         "cat_id", "bin",

@@ -14,6 +14,7 @@ is ever overwritten or deleted, and replay after a stop cannot double count.
 
 from __future__ import annotations
 
+import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -53,6 +54,17 @@ def _append_batches(path: str):
     return sink
 
 
+def _batch_folder(spark: SparkSession, out_dir: str, batch_id: int) -> str:
+    """Name of a batch's folder: a replayed batch finds its own again.
+
+    It holds the stream's id, which lies in the checkpoint.  If that is lost, the
+    stream starts over with a new id, and its batches, which may hold other
+    files than those of the same number before, are not taken for done.
+    """
+    stream = json.loads(spark.read.text(f"{out_dir}/_checkpoint/metadata").first()[0])["id"]
+    return f"batch={stream}-{batch_id}"
+
+
 def _store_current(table: DataFrame, out_dir: str) -> DataFrame:
     """Store the table as it stands after this run, in a folder of its own."""
     return write_parquet(table, f"{out_dir}/current/{uuid.uuid4().hex}")
@@ -129,21 +141,31 @@ def run_sold_status(spark: SparkSession, data_dir: str, out_dir: str) -> DataFra
 
     Each micro-batch splits its sales into known listings (earliest sale time
     per listing, in ``merges``) and unknown ones (set aside in
-    ``unknown_listings`` with a reason).  A batch has a folder of its own in
-    both, written once, so a replayed batch adds nothing.  The listing table is
-    then read with the earliest merged sale time per listing.
+    ``unknown_listings`` with a reason and their file).  A batch has a folder of
+    its own in both, written once, so a replayed batch adds nothing; should the
+    checkpoint be lost, files whose unknown sales are stored are not stored
+    again.  The listing table is then read with the earliest merged sale time
+    per listing.
     """
     listings = read_table(spark, data_dir, "listings").select("auction_id", "created_at")
     keys = listings.select("auction_id")
 
+    def without_stored_files(unknown: DataFrame) -> DataFrame:
+        done = completed_attempts(spark, f"{out_dir}/unknown_listings/batch=*")
+        if not done:
+            return unknown
+        files = spark.read.schema(unknown.schema).parquet(*done).select("source_file").distinct()
+        return unknown.join(files, "source_file", "left_anti").select(unknown.columns)
+
     def merge(batch: DataFrame, batch_id: int) -> None:
+        folder = _batch_folder(spark, out_dir, batch_id)
         known = batch.join(keys, "auction_id", "left_semi").groupBy("auction_id").agg(F.min("ts").alias("sold_at"))
         unknown = batch.join(keys, "auction_id", "left_anti").withColumn("reason", F.lit("unknown listing"))
-        write_once(lambda: known, spark, f"{out_dir}/merges/batch={batch_id}")
-        write_once(lambda: unknown, spark, f"{out_dir}/unknown_listings/batch={batch_id}")
+        write_once(lambda: known, spark, f"{out_dir}/merges/{folder}")
+        write_once(lambda: without_stored_files(unknown), spark, f"{out_dir}/unknown_listings/{folder}")
 
     q = (
-        read_log_stream(spark, data_dir, "sold").writeStream
+        read_log_stream(spark, data_dir, "sold").withColumn("source_file", F.col("_metadata.file_path")).writeStream
         .option("checkpointLocation", f"{out_dir}/_checkpoint")
         .foreachBatch(merge)
         .trigger(availableNow=True)
@@ -188,7 +210,7 @@ def run_watch_dedup(spark: SparkSession, data_dir: str, out_dir: str) -> DataFra
             n = int(spark.conf.get("spark.sql.shuffle.partitions"))
             return fresh.repartitionByRange(n, *reversed(WATCH_KEY)).sortWithinPartitions("ts").select(*WATCH_KEY)
 
-        write_once(new, spark, f"{events}/batch={batch_id}")
+        write_once(new, spark, f"{events}/{_batch_folder(spark, out_dir, batch_id)}")
 
     q = (
         read_log_stream(spark, data_dir, "watches").where(F.col("ts").isNotNull()).writeStream

@@ -2,8 +2,11 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from mercato.operators.frames import (
     add_count_features,
+    add_key_set_counts,
     key_counts,
     load_labelled_tables,
     parse_date_columns,
@@ -50,3 +53,16 @@ def test_trim_history_cuts_by_day(spark):
     rows = [(dt.date(2021, 1, d), "train") for d in (1, 2, 3)] + [(dt.date(2021, 1, 4), "test2")]
     df = spark.createDataFrame(rows, "date date, part string")
     assert [r.date.day for r in trim_history(df, "2021-01-02").orderBy("date").collect()] == [2, 3]
+
+
+def test_all_key_sets_in_one_aggregate_equal_separate_counts(spark):
+    rows = [(i % 3, None if i % 5 == 0 else i % 4, i) for i in range(40)]
+    events = spark.createDataFrame(rows, "u int, a int, n int")
+    sets = {"by_u": ["u"], "by_a": ["a"], "by_both": ["u", "a"]}
+    found = add_key_set_counts(spark.createDataFrame([(0, 1), (1, None), (9, 2)], "u int, a int"), events, sets, F.col("n")).collect()
+    total = lambda keep: sum(n for u, a, n in rows if keep(u, a))
+    assert {(r.u, r.a): (r.by_u, r.by_a, r.by_both) for r in found} == {
+        (0, 1): (total(lambda u, a: u == 0), total(lambda u, a: a == 1), total(lambda u, a: (u, a) == (0, 1))),
+        (1, None): (total(lambda u, a: u == 1), 0, 0),
+        (9, 2): (0, total(lambda u, a: a == 2), 0),
+    }

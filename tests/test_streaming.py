@@ -71,3 +71,24 @@ def test_replayed_sales_of_unknown_listings_are_stored_once(spark, sf0001, scrat
     known = spark.read.parquet(f"{log_dir}/listings.parquet").select("auction_id")
     unknown = spark.read.parquet(f"{out}/unknown_listings/batch=*/attempt-*")
     assert unknown.count() == sold.join(known, "auction_id", "left_anti").count() > 0
+
+
+def test_new_files_after_a_lost_checkpoint_are_read(spark, sf0001, scratch):
+    log_dir, out = f"{scratch}/logs", f"{scratch}/out"
+    read_table(spark, sf0001, "listings").where("auction_id % 2 = 0").write.parquet(f"{log_dir}/listings.parquet")
+    tables = {name: read_table(spark, sf0001, name) for name in ("watches", "sold")}
+    for part in range(2):
+        for name, table in tables.items():
+            table.where(F.pmod("auction_id", F.lit(2)) == part if name == "watches" else F.pmod(F.xxhash64("auction_id"), F.lit(2)) == part).write.parquet(
+                f"{log_dir}/{name}.parquet/part={part}"
+            )
+        events = logs.run_watch_dedup(spark, log_dir, f"{out}/watches")
+        status = logs.run_sold_status(spark, log_dir, f"{out}/sold")
+        if part == 0:
+            for name in tables:
+                os.rename(f"{out}/{name}/_checkpoint", f"{out}/{name}/_lost")
+    assert rows(events) == rows(tables["watches"].where("ts IS NOT NULL").distinct())
+    known = spark.read.parquet(f"{log_dir}/listings.parquet").select("auction_id")
+    assert status.where("sold_at IS NOT NULL").count() == tables["sold"].join(known, "auction_id", "left_semi").select("auction_id").distinct().count()
+    unknown = spark.read.parquet(f"{out}/sold/unknown_listings/batch=*/attempt-*")
+    assert unknown.count() == tables["sold"].join(known, "auction_id", "left_anti").count() > 0
