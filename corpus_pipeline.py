@@ -48,12 +48,11 @@ def _without_keys(keyed: DataFrame, keys: DataFrame) -> DataFrame:
 
 def keep_known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without text or letters; write the recognised language into ``lang`` where it was missing."""
-    known = identify(docs.withColumn("_text", F.col("text")), fit(docs, vocabulary()))
-    return known.where("lang_pred <> 'und'").select(
-        *[
-            F.col("_text").alias(c) if c == "text" else F.coalesce(c, "lang_pred").alias(c) if c == "lang" else F.col(c)
-            for c in docs.columns
-        ]
+    # Each row travels as one value, so none of its columns can clash with what identification adds.
+    rows = docs.select(F.struct(*docs.columns).alias("row"), "text")
+    known = identify(rows, fit(docs, vocabulary())).where("lang_pred <> 'und'")
+    return known.select(
+        *[F.coalesce(known["row.lang"], known["lang_pred"]).alias(c) if c == "lang" else known[f"row.{c}"].alias(c) for c in docs.columns]
     )
 
 
