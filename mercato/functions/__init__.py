@@ -2,11 +2,10 @@
 
 from mercato.functions.columns import (
     date_parts,
-    datetime_parts,
     elapsed_days,
     parse_timestamp,
     safe_ratio,
     seeded_hash,
 )
 
-__all__ = ["date_parts", "datetime_parts", "elapsed_days", "parse_timestamp", "safe_ratio", "seeded_hash"]
+__all__ = ["date_parts", "elapsed_days", "parse_timestamp", "safe_ratio", "seeded_hash"]

@@ -53,18 +53,6 @@ def date_parts(date: str | Column, prefix: str = "") -> dict[str, Column]:
     }
 
 
-def datetime_parts(ts: str | Column, prefix: str, with_time: bool = True) -> dict[str, Column]:
-    """Date parts of a timestamp plus month-end/start flags and, optionally, hour and minute."""
-    t = col_(ts)
-    parts = date_parts(t, prefix)
-    parts[f"{prefix}is_month_end"] = F.to_date(t) == F.last_day(t)
-    parts[f"{prefix}is_month_start"] = F.dayofmonth(t) == 1
-    if with_time:
-        parts[f"{prefix}hour"] = F.hour(t)
-        parts[f"{prefix}minute"] = F.minute(t)
-    return parts
-
-
 def parse_timestamp(c: str | Column, fmt: str = "yyyy-MM-dd HH:mm:ss") -> Column:
     """Parse text such as ``2023-12-18 00:00:00`` to a timestamp without time zone."""
     return F.to_timestamp_ntz(col_(c), F.lit(fmt))

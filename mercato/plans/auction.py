@@ -161,16 +161,6 @@ def period_snapshot(
     )
 
 
-def history(
-    watches: DataFrame, bids: DataFrame, listings: DataFrame, period: Period
-) -> tuple[DataFrame, DataFrame]:
-    """History watches (on listings created before ``newest``) and bids (on any listing)."""
-    keys = listings.select("auction_id", "created_at")
-    w = cut_watches(watches, period).join(cut_listings(keys, period).select("auction_id"), "auction_id", "left_semi")
-    b = cut_bids(bids, period).join(keys.select("auction_id"), "auction_id", "left_semi")
-    return w, b
-
-
 def history_pairs(
     watches: DataFrame, bids: DataFrame, listings: DataFrame, period: Period
 ) -> tuple[DataFrame, DataFrame]:

@@ -50,17 +50,3 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> dict[str, DataFrame]:
     return {n: read_table(spark, data_dir, n) for n in names}
-
-
-def read_csv(spark: SparkSession, path: str, schema=None, **options) -> DataFrame:
-    """Read a headered CSV with reader options.
-
-    With no declared schema the types are inferred; callers that need stable
-    types should pass one (or narrow afterwards with ``narrow_integer_types``).
-    """
-    reader = spark.read.options(header=True, **options)
-    if schema is not None:
-        reader = reader.schema(schema)
-    else:
-        reader = reader.option("inferSchema", True)
-    return reader.csv(path)

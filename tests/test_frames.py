@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from mercato.operators.frames import (
@@ -9,11 +10,13 @@ from mercato.operators.frames import (
     add_key_set_counts,
     key_counts,
     load_labelled_tables,
+    ordered_preview,
     parse_date_columns,
     prefix_columns,
     safe_drop,
     trim_history,
 )
+from mercato.operators.joins import prefixed_join
 
 
 def test_safe_drop_ignores_absent_columns(spark):
@@ -66,3 +69,17 @@ def test_all_key_sets_in_one_aggregate_equal_separate_counts(spark):
         (1, None): (total(lambda u, a: u == 1), 0, 0),
         (9, 2): (0, total(lambda u, a: a == 2), 0),
     }
+
+
+def test_joined_features_get_a_prefix_or_fail(spark):
+    rows = spark.createDataFrame([(1, 5), (2, 6)], "k int, n int")
+    features = spark.createDataFrame([(1, 7)], "k int, n int")
+    found = prefixed_join(rows, features, ["k"], "item").orderBy("k").collect()
+    assert [(r.k, r.n, r.item_n) for r in found] == [(1, 5, 7), (2, 6, None)]
+    with pytest.raises(ValueError, match="item_n"):
+        prefixed_join(rows.withColumn("item_n", F.lit(0)), features, ["k"], "item")
+
+
+def test_preview_has_the_first_rows_in_order(spark):
+    rows = spark.range(100).select((F.col("id") % 10).alias("a"), (-F.col("id")).alias("b"))
+    assert [tuple(r) for r in ordered_preview(rows, ["a", "b"], 2).collect()] == [(0, -90), (0, -80)]
