@@ -4,14 +4,14 @@ Every distinct set of word shingles gets ``PERMUTATIONS`` minima.  Bands of
 whole minima propose pairs; the low ``BITS`` bits of all minima, packed into a
 few words, estimate their similarity by counting equal groups of bits, less
 those that agree by chance; what may reach the threshold is confirmed on the
-full shingle sets.  Large buckets are compared through centres; what lies near a
-centre without a link to it is then compared with all that surrounds the centre.
+full shingle sets.  Sets that share a band meet through a centre; what is not
+linked to its centre is then compared with all that surrounds the centre.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from itertools import count
+from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from mercato.llm.graph import components, saved
 from mercato.llm.words import blocks, mix, shingle_sets, words
+from mercato.operators.joins import broadcast_checked
 from mercato.sources.tables import table_path
 
 SHINGLE_WORDS = 5
@@ -31,17 +32,18 @@ PERMUTATIONS = BANDS * BAND_ROWS
 BITS = 2
 #: Estimates below this are dropped without a look at the sets: over five standard errors under the threshold.
 LEAST_ESTIMATE = 0.5
-#: Buckets up to this size are compared pair by pair, larger ones through centres.
-SMALL_BUCKET = 8
+#: Surroundings of a centre up to this size are compared pair by pair, larger ones in blocks.
+SMALL_GROUP = 8
 #: Different centres that the bands of one group of near copies draw.
 CENTRES = 4
-#: Least estimate with a centre of what may link to a set that has half in common with it: a
-#: quarter, as distances add up, less one standard error.
-LEAST_REACH = 0.2
+#: Signatures on each side of a block in which all are compared with all.
+BLOCK_ROWS = 8192
 #: Shingles on each side of a block in which sets are compared all with all; a set counts as SET_COST more.
 BLOCK_SHINGLES, SET_COST = 2_000_000, 1000
 #: Shingles whose occurrences in a block are counted at once.
 COLUMNS = 4096
+#: The lowest bit of every group of bits in a packed word.
+LOW_BITS = int("01" * 32, 2)
 
 _MULTIPLIERS = mix(np.arange(1, PERMUTATIONS + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -95,75 +97,35 @@ def signatures(docs: DataFrame) -> DataFrame:
 def estimate(a: str, b: str) -> F.Column:
     """Similarity of two packed signatures: the share of equal bit groups, corrected for chance."""
     # A bit group differs if any of its bits does: fold each group onto its lowest bit and count.
-    low = int("01" * 32, 2)
     differing = F.aggregate(
         F.zip_with(a, b, lambda x, y: x.bitwiseXOR(y)),
         F.lit(0),
-        lambda n, d: n + F.bit_count(d.bitwiseOR(F.shiftrightunsigned(d, 1)).bitwiseAND(F.lit(low))),
+        lambda n, d: n + F.bit_count(d.bitwiseOR(F.shiftrightunsigned(d, 1)).bitwiseAND(F.lit(LOW_BITS))),
     )
     chance = 1 / 2**BITS
     return (1 - differing / PERMUTATIONS - chance) / (1 - chance)
 
 
-def _candidates(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Pairs (a, b) of sets that share a band and whose estimate allows the threshold; surroundings of centres.
+def _surroundings(sets: DataFrame) -> DataFrame:
+    """``(centre, doc_id, packed, estimate)`` for every set that shares a band with a centre, the centre included.
 
-    Small buckets give all their pairs.  In a large one every member meets one
-    centre, one of a few for all its bands, so n near copies give n pairs, not n
-    squared.  Members unlike their centre form a bucket of their own for the
-    next round, in which four times larger buckets count as small.  What is
-    still left then shares little but a common passage, so from the third round
-    on members must also agree in a second band, whichever it is, to meet.
-
-    Two members that both resemble their centre do not meet here.  The second
-    table, (centre, doc_id, estimate), has all members within reach of a centre,
-    for ``_around_centres`` to link those that the centre does not join.
+    Each band that several sets share has one of them as its centre, and the
+    bands of one group of near copies draw few different centres.  So n near
+    copies give a few times n rows, however large their group is.
     """
-    packed = sets.select("doc_id", "packed")
-
-    def alike(pairs: DataFrame) -> DataFrame:
-        left = packed.select(F.col("doc_id").alias("a"), F.col("packed").alias("pa"))
-        right = packed.select(F.col("doc_id").alias("b"), F.col("packed").alias("pb"))
-        return pairs.join(left, "a").join(right, "b").withColumn("estimate", estimate("pa", "pb")).drop("pa", "pb")
-
+    # Ids turned by a constant are least for another id: the constant of a band picks its centre.
+    turn = F.element_at(F.array(*[F.lit(int(c)) for c in mix(np.arange(CENTRES, dtype=np.uint64)) >> np.uint64(1)]),
+                        (F.pmod("band", F.lit(CENTRES)) + 1).cast("int"))
     members = sets.select("doc_id", F.explode("bands").alias("band"))
-    found, around, limit = None, None, SMALL_BUCKET
-    for turn in count():
-        centres = members.groupBy("band").agg(
-            F.count("*").alias("n"), F.min(F.struct(F.xxhash64("doc_id", F.pmod("band", F.lit(CENTRES))), "doc_id")).alias("c")
-        )
-        shared = saved(
-            members.join(centres.where("n > 1").select("band", "n", F.col("c.doc_id").alias("centre")), "band")
-        )
-        small = shared.where(F.col("n") <= limit)
-        pairs = (
-            small.select("band", F.col("doc_id").alias("a"))
-            .join(small.select("band", F.col("doc_id").alias("b")), "band").where("a < b").select("a", "b").distinct()
-        )
-        spokes = shared.where((F.col("n") > limit) & (F.col("doc_id") != F.col("centre")))
-        tested = saved(
-            alike(spokes.select(F.least("doc_id", "centre").alias("a"), F.greatest("doc_id", "centre").alias("b"))
-                  .distinct().unionByName(pairs).distinct())
-        )
-        links = tested.where(F.col("estimate") >= LEAST_ESTIMATE)
-        found = links if found is None else found.unionByName(links)
-        both = tested.select(F.col("a").alias("doc_id"), F.col("b").alias("centre"), "estimate").union(
-            tested.select("b", "a", "estimate")
-        )
-        met = (
-            spokes.select("centre", "doc_id").distinct().join(both, ["centre", "doc_id"])
-            .where(F.col("estimate") >= LEAST_REACH)
-        )
-        around = met if around is None else around.unionByName(met)
-        unlike = both.where(F.col("estimate") < LEAST_ESTIMATE).drop("estimate")
-        members = spokes.join(unlike, ["doc_id", "centre"]).select("doc_id", "band")
-        if members.isEmpty():
-            return found.distinct(), around.distinct()
-        if turn == 1:
-            second = members.join(sets.select("doc_id", F.explode("bands").alias("second")), "doc_id")
-            members = second.where("second <> band").select("doc_id", F.xxhash64("band", "second").alias("band"))
-        else:
-            limit *= 4
+    turned = members.select("band", F.col("doc_id").bitwiseXOR(turn).alias("turned"))
+    centres = turned.groupBy("band").agg(F.min("turned").alias("least"), F.max("turned").alias("most")).where("least < most")
+    met = members.join(centres.select("band", F.col("least").bitwiseXOR(turn).alias("centre")), "band")
+    packed = sets.select("doc_id", "packed")
+    return saved(
+        met.select("centre", "doc_id").distinct().join(packed, "doc_id")
+        .join(packed.toDF("centre", "at_centre"), "centre")
+        .select("centre", "doc_id", "packed", estimate("packed", "at_centre").alias("estimate"))
+    )
 
 
 def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -223,40 +185,72 @@ def _join_components(key: tuple, table: pa.Table) -> pa.Table:
     return pa.table({"a": component[moved], "b": label[moved]})
 
 
-def _around_centres(around: DataFrame, joined: DataFrame, sets: DataFrame, texts_of: Callable) -> DataFrame:
-    """Links between components that candidates through centres leave out, as pairs (a, b) of component ids.
+def _near_other_components(key: tuple, table: pa.Table) -> pa.Table:
+    """Rows of a block whose signature is near one of another component on the other side."""
+    component, left = np.asarray(table["component"]), np.asarray(table["is_left"])
+    packed = np.asarray(table["packed"].combine_chunks().flatten()).view(np.uint64).reshape(len(left), -1)
+    rows, others = np.flatnonzero(left), np.flatnonzero(~left)
+    near = np.zeros(len(left), bool)
+    most = PERMUTATIONS * (1 - LEAST_ESTIMATE) * (1 - 1 / 2**BITS)
+    for low in range(0, len(rows), 256):
+        part = rows[low : low + 256]
+        differing = np.zeros((len(part), len(others)), np.uint8)
+        for word in packed.T:
+            bits = word[part][:, None] ^ word[others][None, :]
+            differing += np.bitwise_count((bits | bits >> np.uint64(1)) & np.uint64(LOW_BITS))
+        close = (differing <= most) & (component[part][:, None] != component[others][None, :])
+        near[part] = close.any(axis=1)
+        near[others] |= close.any(axis=0)
+    return table.select(["centre", "doc_id", "component", "n_shingles", "is_left"]).filter(pa.array(near))
+
+
+def _blocks(members: DataFrame, cost: F.Column, size: int) -> DataFrame:
+    """``members`` of each centre dealt into blocks (i, j) in which every left row meets every right row once."""
+    parts = lambda rows: F.greatest(F.ceil(F.sum(F.when(rows, cost)) / size), F.lit(1)).cast("int")
+    counted = members.groupBy("centre").agg(
+        parts(F.col("is_left")).alias("lefts"), parts(~F.col("is_left")).alias("rights")
+    )
+    own = lambda n: F.array(F.pmod(F.xxhash64("doc_id"), n).cast("int"))
+    every = lambda n: F.sequence(F.lit(0), F.col(n) - 1)
+    return (
+        members.join(counted, "centre")
+        .withColumn("i", F.explode(F.when(F.col("is_left"), own("lefts")).otherwise(every("lefts"))))
+        .withColumn("j", F.explode(F.when(F.col("is_left"), every("rights")).otherwise(own("rights"))))
+        .drop("lefts", "rights")
+    )
+
 
-    A set that resembles a centre but is not in its component is compared with
-    every set within the centre's reach, on the full shingle sets and in blocks.
+def _left_apart(around: DataFrame, joined: DataFrame, sets: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """What may still link two components around one centre: pairs (a, b), and members of large surroundings.
+
+    Only centres with members outside their own component matter.  Few members
+    are paired at once; of many, signatures tell who is near another component.
     """
-    component = joined.select(F.col("id").alias("doc_id"), "component_id")
-    centre = joined.select(F.col("id").alias("centre"), F.col("component_id").alias("centre_component"))
-    members = saved(
-        around.join(component, "doc_id", "left").join(centre, "centre", "left")
-        .join(sets.select("doc_id", "n_shingles"), "doc_id")
-        .select(
-            "centre", "doc_id", F.coalesce("component_id", "doc_id").alias("component"),
-            (F.col("n_shingles") + SET_COST).alias("cost"),
-            ((F.col("estimate") >= LEAST_ESTIMATE)
-             & (F.coalesce("component_id", "doc_id") != F.coalesce("centre_component", "centre"))).alias("apart"),
-        )
+    component = joined.select(F.col("id").alias("doc_id"), F.col("component_id").alias("component"))
+    labelled = saved(
+        around.join(component, "doc_id", "left").join(component.toDF("centre", "at_centre"), "centre", "left")
+        .withColumn("component", F.coalesce("component", "doc_id"))
+        .withColumn("is_left", F.col("component") != F.coalesce("at_centre", "centre")).drop("at_centre")
     )
-    parts = lambda cost: F.ceil(F.sum(cost) / BLOCK_SHINGLES).cast("int")
-    unsettled = members.groupBy("centre").agg(
-        parts(F.when(F.col("apart"), F.col("cost"))).alias("lefts"), parts("cost").alias("rights")
-    ).where("lefts > 0")
-    members = saved(members.join(unsettled, "centre"))
-    own = lambda n: F.pmod(F.xxhash64("doc_id"), n).cast("int")
-    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
-    side = lambda rows, is_left, i, j: rows.select(
-        "centre", "doc_id", "component", F.lit(is_left).alias("is_left"), i.alias("i"), j.alias("j")
+    unsettled = labelled.groupBy("centre").agg(
+        F.count("*").alias("n"), F.count_if("is_left").alias("apart"),
+        F.count_if(F.col("is_left") & (F.col("estimate") >= LEAST_ESTIMATE)).alias("near"),
+    ).where("apart > 0 AND (n > 2 OR near > 0)").select("centre", "n")
+    members = saved(labelled.join(unsettled, "centre"))
+    few = members.where(F.col("n") <= SMALL_GROUP).select("centre", "doc_id", "component", "packed")
+    pairs = (
+        few.toDF("centre", "a", "ca", "pa").join(few.toDF("centre", "b", "cb", "pb"), "centre")
+        .where("a < b AND ca <> cb").where(estimate("pa", "pb") >= LEAST_ESTIMATE).select("a", "b").distinct()
     )
-    return saved(
-        side(members.where("apart"), True, own("lefts"), every("rights"))
-        .union(side(members, False, every("lefts"), own("rights")))
-        .join(texts_of(members.select("doc_id").distinct()), "doc_id")
-        .groupBy("centre", "i", "j").applyInArrow(_join_components, "a bigint, b bigint").distinct()
+    many = members.where(F.col("n") > SMALL_GROUP).join(sets.select("doc_id", "n_shingles"), "doc_id").select(
+        "centre", "doc_id", "component", "packed", "n_shingles", "is_left"
     )
+    # Members apart from the centre meet everyone, one another included.
+    sides = many.where("is_left").union(many.withColumn("is_left", F.lit(False)))
+    near = _blocks(sides, F.lit(1), BLOCK_ROWS).groupBy("centre", "i", "j").applyInArrow(
+        _near_other_components, "centre bigint, doc_id bigint, component bigint, n_shingles bigint, is_left boolean"
+    )
+    return saved(pairs), saved(near.distinct())
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -277,37 +271,38 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     sets = signed.join(
         classes.select(F.col("first_id").alias("doc_id"), "set_hash"), ["doc_id", "set_hash"]
     ).dropDuplicates(["doc_id"])
-    candidates, around = map(saved, _candidates(sets.select("doc_id", "packed", "bands")))
+    sets = saved(sets)
+    around = _surroundings(sets)
 
     def texts_of(wanted: DataFrame) -> DataFrame:
-        return saved(
-            docs.select("doc_id", "text").join(wanted, "doc_id").groupBy("doc_id").agg(F.min("text").alias("text"))
-        )
-
-    texts = texts_of(candidates.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
+        # The ids are counted first: up to a bound they travel to the texts, not the texts to them.
+        wanted = broadcast_checked(saved(wanted.distinct()))
+        return saved(docs.select("doc_id", "text").join(wanted, "doc_id").groupBy("doc_id").agg(F.min("text").alias("text")))
 
     def confirmed(pairs: DataFrame) -> DataFrame:
+        texts = texts_of(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")))
         return saved(
-            pairs.select("a", "b")
-            .join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
-            .join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
+            pairs.select("a", "b").join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
             .mapInArrow(_confirm, "a bigint, b bigint")
         )
 
-    # The likeliest partner of each set first; then only pairs that those links have not joined yet.
-    best = candidates.groupBy("b").agg(F.max_by("a", F.struct("estimate", "a")).alias("a"))
-    links = confirmed(best)
-    joined = components(links)
-    side = lambda name: joined.select(F.col("id").alias(name), F.col("component_id").alias(f"c{name}"))
-    rest = (
-        candidates.join(side("a"), "a", "left").join(side("b"), "b", "left")
-        .where(F.coalesce("ca", "a") != F.coalesce("cb", "b"))
-        .join(best, ["a", "b"], "left_anti")
+    # Each set with its likeliest centre first; then only what those links have not joined yet.
+    best = around.where((F.col("doc_id") != F.col("centre")) & (F.col("estimate") >= LEAST_ESTIMATE)).groupBy("doc_id").agg(
+        F.max_by("centre", F.struct("estimate", "centre")).alias("centre")
     )
-    joined = components(links.union(confirmed(rest)))
-    more = _around_centres(around, joined, sets, texts_of)
-    if not more.isEmpty():
-        joined = components(joined.select("id", "component_id").toDF("a", "b").union(more))
+    links = confirmed(saved(best.select(F.least("doc_id", "centre").alias("a"), F.greatest("doc_id", "centre").alias("b")).distinct()))
+    joined = components(links)
+    pairs, members = _left_apart(around, joined, sets)
+    more = []
+    if not pairs.isEmpty():
+        more.append(confirmed(pairs))
+    if not members.isEmpty():
+        more.append(saved(
+            _blocks(members, F.col("n_shingles") + SET_COST, BLOCK_SHINGLES).join(texts_of(members.select("doc_id")), "doc_id")
+            .groupBy("centre", "i", "j").applyInArrow(_join_components, "a bigint, b bigint").distinct()
+        ))
+    if more:
+        joined = components(reduce(DataFrame.union, more, links))
     groups = classes.join(joined, F.col("first_id") == F.col("id"), "left").select(
         "set_hash", "n_shingles", F.coalesce("component_id", "first_id").alias("component_id")
     )
