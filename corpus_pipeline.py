@@ -12,10 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mercato.llm.contamination import contaminated
+from mercato.llm.graph import saved
 from mercato.llm.language import fit, identify, vocabulary
 from mercato.llm.minhash import near_duplicates
 from mercato.llm.packing import pack_documents
 from mercato.llm.pii import redact
+from mercato.operators.joins import broadcast_checked
 from mercato.session import new_run_dir
 from mercato.sources.tables import table_path
 
@@ -42,7 +44,8 @@ def _one_text_per_key(docs: DataFrame) -> DataFrame:
 
 
 def _without_keys(keyed: DataFrame, keys: DataFrame) -> DataFrame:
-    gone = keys.select(F.col("doc_id").alias("_gone")).distinct()
+    """``keyed`` less the given keys; these are counted first, so that up to a bound no text has to move."""
+    gone = broadcast_checked(saved(keys.select(F.col("doc_id").alias("_gone")).distinct()))
     return keyed.join(gone, F.col("_key") == F.col("_gone"), "left_anti").drop("_key")
 
 
