@@ -1,9 +1,9 @@
 """Benchmark items inside training documents, also edited ones.
 
-Every word n-gram of a benchmark item is a seed, so any that edits left intact
-finds the copy.  A document that holds a seed is aligned with the item around it
-by Smith-Waterman over words, and the alignment's score tells how much of the
-item the document repeats.
+Every word n-gram of a benchmark item is a seed, so those that edits left intact
+find the copy.  A passage that holds enough seeds of an item, more than a phrase
+common to many items gives, is aligned with it by Smith-Waterman over words, and
+the alignment's score tells how much of the item the document repeats.
 """
 
 from __future__ import annotations
@@ -25,6 +25,9 @@ SEED_WORDS = 3
 #: Alignment score over that of a perfect copy from which a document counts as contaminated.
 SIMILARITY = 0.75
 MATCH, MISMATCH, GAP = 2, -1, -1
+#: A passage is aligned if it holds one seed for so many words of the item.  A copy with a sixth of its
+#: words replaced, the most that SIMILARITY allows, keeps four times as many; a common phrase alone does not.
+WORDS_PER_SEED = 8
 #: Shorter items occur in ordinary text and are left out.
 LEAST_WORDS = 5
 #: Items that every task holds at once; a larger benchmark takes several passes over the documents.
@@ -102,7 +105,10 @@ def _matches(items: Items) -> Callable:
                 # Where the item would begin; seeds of one copy agree up to its edits and share a passage.
                 begin = at - items.position[use]
                 room = sizes[item] // 4 + 4
-                pair = np.unique(np.stack([document, item, begin // np.maximum(room, 1)]), axis=1, return_index=True)[1]
+                _, pair, seeds = np.unique(
+                    np.stack([document, item, begin // room]), axis=1, return_index=True, return_counts=True
+                )
+                pair = pair[seeds >= sizes[item[pair]] // WORDS_PER_SEED]
                 document, item, begin, room = document[pair], item[pair], begin[pair], room[pair]
                 low = np.maximum(begin - room, found.first[document])
                 high = np.minimum(begin + sizes[item] + 2 * room, found.first[document + 1])

@@ -93,6 +93,43 @@ def test_benchmark_copies_with_edits_all_over_are_found(spark):
         assert similarity == {i: s for i, s in ((1, pytest.approx(58 / 76)), (2, 1)) if i <= len(docs)}
 
 
+def test_benchmark_copies_match_exhaustive_alignment_of_items_that_open_alike(spark):
+    rng = random.Random(8)
+    word = lambda: f"w{rng.randrange(5000)}"
+    opening = "which of the following".split()
+    items = [opening + [word() for _ in range(rng.randint(4, 40))] for _ in range(60)]
+    docs = []
+    for i in range(60):
+        copy = [word() if rng.random() < rng.choice([0, 0.05, 0.15]) else w for w in items[i]]
+        docs.append([word() for _ in range(30)] + opening + [word() for _ in range(30)] + (copy if i % 2 else []) + [word()])
+
+    def score(item, text):
+        above, best = [0] * (len(text) + 1), 0
+        for a in item:
+            row = [0]
+            for j, b in enumerate(text):
+                row.append(max(0, above[j] + (2 if a == b else -1), above[j + 1] - 1, row[j] - 1))
+            above, best = row, max(best, *row)
+        return best / (2 * len(item))
+
+    expected = {(d, i): s for d, text in enumerate(docs) for i, item in enumerate(items) if (s := score(item, text)) >= 0.75}
+    frame = lambda rows, name: spark.createDataFrame([(i, " ".join(r)) for i, r in enumerate(rows)], f"{name} bigint, text string")
+    found = contaminated(frame(docs, "doc_id"), frame(items, "item_id")).collect()
+    assert len(expected) > 20 and {(r.doc_id, r.item_id): r.similarity for r in found} == pytest.approx(expected)
+
+
+def test_packing_keeps_copies_of_one_cluster_and_source_apart(spark):
+    # 60 small pieces of four sources would fit two sequences; each source and each pair of equal texts needs its own.
+    rows = [(i, "same words again" if i % 15 == 0 else f"text {i}", f"s{i % 4}") for i in range(60)]
+    found = pack_documents(spark.createDataFrame(rows, "doc_id bigint, text string, source string")).collect()
+    held = {}
+    for r in found:
+        held.setdefault(r.bin_id, []).append(rows[r.doc_id])
+    assert sum(map(len, held.values())) == 60
+    for parts in held.values():
+        assert len({text for _, text, _ in parts}) == len(parts)
+
+
 def test_packing_keeps_all_words_and_constraints(spark):
     rng = random.Random(6)
     rows = [(i, " ".join(["w"] * rng.randint(1, 900)) + f" {i % 50}", f"s{i % 3}") for i in range(400)]
