@@ -4,6 +4,7 @@ import datetime as dt
 
 import pytest
 
+from mercato.jobs import auction
 from mercato.plans import auction as A
 from mercato.sources import schemas
 
@@ -74,3 +75,14 @@ def test_cascade_pairs_come_once_and_leave_out_sold_listings(spark, t):
     labels = A.action_labels(t["watches"], t["bids"], A.VALIDATION)
     got = A.cascade_candidates(ranked, known, sold, labels, A.VALIDATION)
     assert sorted(map(tuple, got.collect())) == [(1, 1, 1, 0, 1, 0), (1, 2, 1, 1, 1, 0), (1, 4, 0, 1, 0, 0)]
+
+
+def test_snapshot_events_are_written_by_kind_without_a_sort(spark, t, monkeypatch):
+    written = []
+    write = auction.write_parquet
+    monkeypatch.setattr(auction, "inputs", lambda *_: t)
+    monkeypatch.setattr(auction, "write_parquet", lambda df, path, by=(): (written.append(by), write(df, path, by))[1])
+    found = auction.period_snapshot(spark, "")
+    expected = A.period_snapshot(t["watches"], t["bids"], auction._master(t), A.VALIDATION)
+    assert found.columns == expected.columns and found.exceptAll(expected).isEmpty() and found.count() == expected.count() > 0
+    assert not any(written)
