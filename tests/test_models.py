@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from mercato.jobs import models as jobs
 from mercato.operators import metrics
-from mercato.plans import auction, models
+from mercato.plans import auction, models, retail
 
 
 def test_boosting_goes_past_the_first_tree(spark):
@@ -15,6 +15,29 @@ def test_boosting_goes_past_the_first_tree(spark):
     assert len(model.stages[-1].trees) > 5
 
 
+def _largest_method(df):
+    """Bytes of the largest method that Spark generates for ``df``."""
+    debug = getattr(df.sparkSession._jvm.org.apache.spark.sql.execution.debug, "package$")
+    parts = getattr(debug, "MODULE$").codegenStringSeq(df._jdf.queryExecution().executedPlan())
+    return max(parts.apply(i)._3().maxMethodCodeSize() for i in range(parts.size()))
+
+
+def _numbers(spark, names):
+    return spark.range(9).select(*[F.when(F.col("id") > k, F.col("id")).alias(c) for k, c in enumerate(names)]).localCheckpoint()
+
+
+def test_code_that_cleans_features_is_small_enough_to_be_compiled(spark):
+    # Java interprets methods of more than 8,000 bytes for ever.
+    rows = _numbers(spark, retail.MODEL_FEATURES)
+    assert _largest_method(models.clean_features(rows, retail.MODEL_FEATURES, models.MISSING)) < 8000
+
+
+def test_missing_and_endless_features_are_filled(spark):
+    rows = spark.createDataFrame([(1.5, None), (float("nan"), -2.0), (float("-inf"), float("inf"))], "a double, b double")
+    expected = [[1.5, -7.0], [-7.0, -2.0], [-7.0, -7.0]]
+    assert [list(r) for r in models.clean_features(rows, ["a", "b"], -7.0).collect()] == expected
+
+
 def test_item_scores_rank_listings_about_as_well_as_their_watches_or_better(spark, sf001, scratch):
     scores = jobs.item_stage_classifier(spark, sf001)
     _, valid = jobs._item_frames(spark, sf001, scratch)
