@@ -32,10 +32,16 @@ def test_code_that_cleans_features_is_small_enough_to_be_compiled(spark):
     assert _largest_method(models.clean_features(rows, retail.MODEL_FEATURES, models.MISSING)) < 8000
 
 
+def test_code_that_builds_vectors_is_small_enough_to_be_compiled(spark):
+    rows = _numbers(spark, auction.RANK_FEATURES)
+    assert _largest_method(models.with_vector(rows, auction.RANK_FEATURES, models.MISSING)) < 8000
+
+
 def test_missing_and_endless_features_are_filled(spark):
     rows = spark.createDataFrame([(1.5, None), (float("nan"), -2.0), (float("-inf"), float("inf"))], "a double, b double")
     expected = [[1.5, -7.0], [-7.0, -2.0], [-7.0, -7.0]]
     assert [list(r) for r in models.clean_features(rows, ["a", "b"], -7.0).collect()] == expected
+    assert [r.features.toArray().tolist() for r in models.with_vector(rows, ["a", "b"], -7.0).collect()] == expected
 
 
 def test_item_scores_rank_listings_about_as_well_as_their_watches_or_better(spark, sf001, scratch):
