@@ -24,6 +24,8 @@ INTEGER_RANGES = [
     ("bigint", -(2**63), 2**63 - 1),
 ]
 WIDE = 64
+#: Values of the rows that one task compares to find repeated ones.
+VALUES_PER_TASK = 1_000_000
 _INTEGERS = (T.IntegerType, T.LongType, T.ShortType, T.ByteType)
 
 
@@ -82,34 +84,35 @@ def narrow_integer_types(df: DataFrame) -> DataFrame:
 def quality_report(df: DataFrame, table: str) -> DataFrame:
     """Per column: the table's row count, repeated-row count and the column's null count.
 
-    Rows are grouped on all their values (wide integer blocks packed into
-    one array) to get each distinct row with its multiplicity; the counts
-    are then aggregated from that.
+    Nulls are counted where the rows are read.  Only to find repeated rows are
+    they dealt out by all their values (wide integer blocks packed into one
+    array), to as many tasks as the number of values asks for, so no task has
+    to remember more rows when the table grows.
     """
     ints = _integer_columns(df)
     packed_cols = ints if len(ints) > WIDE else []
     scalars = [c for c in df.columns if c not in packed_cols]
     view = df.select(*scalars, *([F.array(*[F.col(c) for c in packed_cols]).alias("_packed")] if packed_cols else []))
-    distinct = view.groupBy(*view.columns).agg(F.count(F.lit(1)).alias("_n"))
+    n_rows = df.count()
+    dealt = view.repartition(1 + n_rows * len(df.columns) // VALUES_PER_TASK, *view.columns)
 
-    totals = distinct.agg(F.sum("_n").alias("_rows"), F.count(F.lit(1)).alias("_distinct"))
     per_col = []
     if scalars:
-        nulls = distinct.agg(*[F.sum(F.when(F.col(c).isNull(), F.col("_n")).otherwise(0)).alias(c) for c in scalars])
+        nulls = view.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in scalars])
         per_col.append(nulls.select(F.inline(F.array(*[
             F.struct(F.lit(c).alias("column_name"), F.col(c).alias("n_null")) for c in scalars
         ]))))
     if packed_cols:
-        cells = distinct.select("_n", F.posexplode("_packed").alias("_pos", "_v"))
-        nulls = cells.groupBy("_pos").agg(F.sum(F.when(F.col("_v").isNull(), F.col("_n")).otherwise(0)).alias("n_null"))
+        cells = view.select(F.posexplode("_packed").alias("_pos", "_v"))
+        nulls = cells.groupBy("_pos").agg(F.count_if(F.col("_v").isNull()).alias("n_null"))
         per_col.append(nulls.select(_names_at(packed_cols, "_pos").alias("column_name"), "n_null"))
     cols = per_col[0]
     for extra in per_col[1:]:
         cols = cols.unionByName(extra)
-    return attach_scalars(cols, totals).select(
+    return attach_scalars(cols, dealt.distinct().agg(F.count(F.lit(1)).alias("_distinct"))).select(
         F.lit(table).alias("table_name"),
         "column_name",
-        F.coalesce(F.col("_rows"), F.lit(0)).cast("bigint").alias("n_rows"),
-        (F.coalesce(F.col("_rows"), F.lit(0)) - F.col("_distinct")).cast("bigint").alias("n_repeated"),
+        F.lit(n_rows).cast("bigint").alias("n_rows"),
+        (F.lit(n_rows) - F.col("_distinct")).cast("bigint").alias("n_repeated"),
         F.coalesce("n_null", F.lit(0)).cast("bigint").alias("n_null"),
     )
