@@ -1,6 +1,7 @@
 """Item and pair features of a handful of made-up listings, worked out by hand."""
 
 import datetime as dt
+import re
 
 import pytest
 
@@ -86,3 +87,14 @@ def test_snapshot_events_are_written_by_kind_without_a_sort(spark, t, monkeypatc
     expected = A.period_snapshot(t["watches"], t["bids"], auction._master(t), A.VALIDATION)
     assert found.columns == expected.columns and found.exceptAll(expected).isEmpty() and found.count() == expected.count() > 0
     assert not any(written)
+
+
+def test_pairs_are_not_dealt_out_again_for_each_key_of_a_member(spark, t):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = auction._rank_stage(t, A.VALIDATION)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert re.search(r"hashpartitioning\(user_id#\d+L?, \d+\)", plan)
+    assert not re.search(r"hashpartitioning\(user_id#\d+L?, (brand|class)_id", plan)
